@@ -1,0 +1,27 @@
+"""Top-k per group that stays parallel when one group is huge."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
+                    salt_col: str, salts: int = 64, rank_col: str = "rank") -> DataFrame:
+    """Keep the first ``k`` rows of each group in ``order``, exactly.
+
+    A hot group would put all its rows in one window task. The rows are first
+    spread over ``salts`` sub-groups by a hash of ``salt_col``; each sub-group
+    keeps its own first ``k`` (Spark pushes that limit into the sort), and
+    the final ranking runs over at most ``k * salts`` survivors per group.
+    The global first ``k`` are always among the survivors, so nothing is lost.
+    """
+    keys = list(keys)
+    salted = df.withColumn("__salt", F.pmod(F.xxhash64(F.col(salt_col)), F.lit(salts)))
+    w1 = Window.partitionBy(*keys, "__salt").orderBy(*order)
+    survivors = (salted.withColumn("__r", F.row_number().over(w1))
+                 .where(F.col("__r") <= k).drop("__r", "__salt"))
+    w2 = Window.partitionBy(*keys).orderBy(*order)
+    return survivors.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= k)
