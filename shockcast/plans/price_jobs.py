@@ -147,10 +147,15 @@ SELECT c AS "column", nulls, rows FROM (
 
 _LONG_DOUBLES = FEATURES_CTE + """
 , long AS (
-  UNPIVOT INCLUDE NULLS (SELECT series_id, date, close, log_return, log_return_10, vol_30, sma_7, sma_21,
-                  boll_upper, boll_lower, rsi_14 FROM features)
-  ON close, log_return, log_return_10, vol_30, sma_7, sma_21, boll_upper, boll_lower, rsi_14
-  INTO NAME "column" VALUE x
+  SELECT series_id, 'close' AS "column", close AS x FROM features
+  UNION ALL SELECT series_id, 'log_return' AS "column", log_return AS x FROM features
+  UNION ALL SELECT series_id, 'log_return_10' AS "column", log_return_10 AS x FROM features
+  UNION ALL SELECT series_id, 'vol_30' AS "column", vol_30 AS x FROM features
+  UNION ALL SELECT series_id, 'sma_7' AS "column", sma_7 AS x FROM features
+  UNION ALL SELECT series_id, 'sma_21' AS "column", sma_21 AS x FROM features
+  UNION ALL SELECT series_id, 'boll_upper' AS "column", boll_upper AS x FROM features
+  UNION ALL SELECT series_id, 'boll_lower' AS "column", boll_lower AS x FROM features
+  UNION ALL SELECT series_id, 'rsi_14' AS "column", rsi_14 AS x FROM features
 )"""
 
 DESCRIBE_FEATURES_SQL = _LONG_DOUBLES + """
