@@ -17,7 +17,7 @@ def parse_seen_date(c) -> Column:
     """
     x = F.col(c) if isinstance(c, str) else c
     head = F.substring_index(x, "T", 1)
-    return F.when(head.rlike(r"^[0-9]{8}$"), F.try_to_date(head, F.lit("yyyyMMdd")))
+    return F.when(head.rlike(r"^[0-9]{8}$"), F.try_to_date(head, "yyyyMMdd"))
 
 
 def local_time(c) -> Column:
