@@ -10,6 +10,7 @@ added to the rows without a join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -98,23 +99,27 @@ class Regimes:
 
     @classmethod
     def fit(cls, df: DataFrame, cols: Sequence[str], k: int = 3, starts: int = 10, seed: int = 42,
-            max_iter: int = 300, tol: float = 1e-9) -> "Regimes":
+            max_iter: int = 300, tol: float = 1e-9, parallelism: int = 4) -> "Regimes":
         cols = list(cols)
         vec = VectorAssembler(inputCols=cols, outputCol="features").transform(df.select(*cols)).select("features")
         vec = vec.cache()
-        best = None
+
+        def start(s: int):
+            km = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=tol, featuresCol="features")
+            model = km.fit(vec)
+            centers = np.array([c for c in model.clusterCenters()])
+            return s, centers, float(model.summary.trainingCost)
+
         try:
-            for s in range(starts):
-                km = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=tol, featuresCol="features")
-                model = km.fit(vec)
-                centers = np.array([c for c in model.clusterCenters()])
-                if len(centers) < k:
-                    continue
-                cost = float(model.summary.trainingCost)
-                if best is None or cost < best[1]:
-                    best = (centers, cost)
+            # Starts are independent distributed fits; a few run side by side.
+            with ThreadPoolExecutor(max_workers=parallelism) as pool:
+                fits = sorted(pool.map(start, range(starts)), key=lambda t: t[0])
         finally:
             vec.unpersist()
+        best = None
+        for _, centers, cost in fits:
+            if len(centers) == k and (best is None or cost < best[1]):
+                best = (centers, cost)
         if best is None:
             raise ValueError(f"k-means found fewer than {k} clusters")
         return cls(best[0], cols, best[1]).refine(df)
