@@ -56,12 +56,22 @@ def _sign_step(v: Column, up: Column) -> Column:
     return F.when(v > 0, up).otherwise(-up)
 
 
-def score_headlines(docs: DataFrame, keys: Sequence[str], lexicon: DataFrame, modifiers: DataFrame,
-                    text_col: str = "title", out: str = "compound") -> DataFrame:
-    """Compound score per document key; null or blank text scores 0."""
-    keys = list(keys)
+def prepare_lookups(lexicon: DataFrame, modifiers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lexicon and modifier lookups, broadcast when their size is checked to be small."""
     lex = bounded_broadcast(lexicon.select(F.col("token").alias("__tok"), "valence"))
     mods = bounded_broadcast(modifiers.select(F.col("token").alias("__mtok"), F.col("role")))
+    return lex, mods
+
+
+def score_headlines(docs: DataFrame, keys: Sequence[str], lexicon: DataFrame, modifiers: DataFrame,
+                    text_col: str = "title", out: str = "compound",
+                    lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Compound score per document key; null or blank text scores 0.
+
+    ``lookups`` may pass the result of ``prepare_lookups`` to reuse it.
+    """
+    keys = list(keys)
+    lex, mods = lookups if lookups is not None else prepare_lookups(lexicon, modifiers)
 
     base = docs.select(*keys, headline_tokens(text_col).alias("toks"),
                        char_count(text_col, "!").alias("n_excl"), char_count(text_col, "?").alias("n_quest"))

@@ -12,8 +12,9 @@ State is two tables in the store:
 
 Exactly once: a batch first writes its change set (new winners and the rows
 they replace) under its batch id, computed against the state before the
-batch. Each state partition records the last batch applied to it, so a batch
-replayed after a failure skips partitions it already updated.
+batch. Replacing winners is idempotent; each month of the daily table
+records the last batch added to it, so a batch replayed after a failure
+skips the months it already updated.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shockcast.functions.dates import parse_seen_date
-from shockcast.operators.sentiment import score_headlines
+from shockcast.operators.sentiment import prepare_lookups, score_headlines
+from shockcast.session import checkpoint_dir
 from shockcast.sources.store import TableStore
 
 URL_BUCKETS = 64
@@ -40,11 +42,13 @@ class SentimentMaintainer:
         self.articles = f"{table}_articles"
         self.changes = f"{table}_changes"
         self.buckets = buckets
+        self._lookups = None
+        checkpoint_dir(spark)
 
     def read(self) -> DataFrame:
         """Current daily result: ``series_id, date, sentiment, articles``."""
         d = self.store.read(self.table).where(F.col("articles") > 0)
-        return d.select("series_id", "date", (F.col("total") / F.col("articles")).cast("double").alias("sentiment"),
+        return d.select("series_id", "date", (F.col("total").cast("double") / F.col("articles")).alias("sentiment"),
                         F.col("articles").cast("long").alias("articles"))
 
     def _key(self) -> F.Column:
@@ -54,14 +58,15 @@ class SentimentMaintainer:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         changes_path = f"{self.changes}/batch={batch_id}"
         if not self.store.exists(changes_path):
-            self._write_changes(batch, batch_id, changes_path)
+            self._write_changes(batch, changes_path)
         changes = self.store.read(changes_path)
-        if changes.limit(1).count() == 0:
+        months = [r[0] for r in changes.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
+        if not months:
             return
-        self._apply_articles(changes, batch_id)
-        self._apply_days(changes, batch_id)
+        self._apply_articles(changes)
+        self._apply_days(changes, batch_id, months)
 
-    def _write_changes(self, batch: DataFrame, batch_id: int, path: str) -> None:
+    def _write_changes(self, batch: DataFrame, path: str) -> None:
         rows = batch.withColumn("date", parse_seen_date("seendate")).where(F.col("date").isNotNull())
         rows = rows.withColumn("ukey", self._key())
         cand = (rows.groupBy("ukey")
@@ -79,33 +84,27 @@ class SentimentMaintainer:
                     .withColumn("old_series", F.lit(None).cast("string"))
                     .withColumn("old_date", F.lit(None).cast("date"))
                     .withColumn("old_compound", F.lit(None).cast("double")))
-        scored = score_headlines(cand.select("ukey", "title"), ["ukey"], self.lexicon, self.modifiers)
+        if self._lookups is None:
+            self._lookups = prepare_lookups(self.lexicon, self.modifiers)
+        scored = score_headlines(cand.select("ukey", "title"), ["ukey"], self.lexicon, self.modifiers,
+                                 lookups=self._lookups)
         out = cand.join(scored, "ukey").drop("title")
         self.store.write(out, path)
 
-    def _applied(self, name: str, part_col: str, parts: DataFrame, batch_id: int) -> DataFrame:
-        """Partitions of ``parts`` not yet updated by this batch."""
-        if not self.store.exists(name):
-            return parts
-        done = (self.store.read(name).groupBy(part_col).agg(F.max("batch_id").alias("__last"))
-                .where(F.col("__last") >= batch_id))
-        return parts.join(done, part_col, "left_anti")
-
-    def _apply_articles(self, changes: DataFrame, batch_id: int) -> None:
-        todo = self._applied(self.articles, "bucket", changes.select("bucket").distinct(), batch_id)
-        new = changes.join(F.broadcast(todo), "bucket").select(
-            "ukey", "article_id", "series_id", "date", "compound", "bucket")
-        if new.limit(1).count() == 0:
-            return
+    def _apply_articles(self, changes: DataFrame) -> None:
+        """Replace each changed url's counted article; re-applying gives the same partitions."""
+        new = changes.select("ukey", "article_id", "series_id", "date", "compound", "bucket")
         if self.store.exists(self.articles):
-            keep = (self.store.read(self.articles).join(F.broadcast(todo), "bucket")
-                    .join(new.select("ukey"), "ukey", "left_anti").drop("batch_id"))
-            new = keep.unionByName(new)
-        out = new.withColumn("batch_id", F.lit(batch_id)).checkpoint()
+            buckets = F.broadcast(changes.select("bucket").distinct())
+            keep = (self.store.read(self.articles).join(buckets, "bucket")
+                    .join(new.select("ukey"), "ukey", "left_anti"))
+            new = keep.select(*new.columns).unionByName(new)
+        out = new.repartition("bucket").checkpoint()
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
          .parquet(self.store.path(self.articles)))
 
-    def _apply_days(self, changes: DataFrame, batch_id: int) -> None:
+    def _apply_days(self, changes: DataFrame, batch_id: int, months: list[str]) -> None:
+        """Add the batch's score deltas to its months, once per month."""
         plus = changes.select("series_id", "date", F.col("compound").cast(SUM_TYPE).alias("d_total"),
                               F.lit(1).alias("d_n"))
         minus = changes.where(F.col("old_id").isNotNull()).select(
@@ -114,21 +113,23 @@ class SentimentMaintainer:
         delta = (plus.unionByName(minus).groupBy("series_id", "date")
                  .agg(F.sum("d_total").alias("d_total"), F.sum("d_n").alias("d_n"))
                  .withColumn("month", F.date_format("date", "yyyy-MM")))
-        todo = self._applied(self.table, "month", delta.select("month").distinct(), batch_id)
-        delta = delta.join(F.broadcast(todo), "month")
-        if delta.limit(1).count() == 0:
-            return
         if self.store.exists(self.table):
-            cur = self.store.read(self.table).join(F.broadcast(todo), "month").drop("batch_id")
+            cur = self.store.read(self.table).where(F.col("month").isin(months))
+            done = cur.groupBy("month").agg(F.max("batch_id").alias("__last")).where(F.col("__last") >= batch_id)
+            delta = delta.join(F.broadcast(done.select("month")), "month", "left_anti")
+            cur = cur.join(F.broadcast(done.select("month")), "month", "left_anti").drop("batch_id")
         else:
             cur = self.spark.createDataFrame([], f"series_id string, date date, total {SUM_TYPE}, articles int, "
                                                  "month string")
+        touched = F.broadcast(delta.select("month").distinct())
+        cur = cur.join(touched, "month", "left_semi")
         both = cur.join(delta, ["series_id", "date", "month"], "full")
+        zero = F.lit(0).cast(SUM_TYPE)
         out = both.select(
             "series_id", "date",
-            (F.coalesce(F.col("total"), F.lit(0).cast(SUM_TYPE)) + F.coalesce(F.col("d_total"), F.lit(0).cast(SUM_TYPE)))
-            .cast(SUM_TYPE).alias("total"),
+            (F.coalesce(F.col("total"), zero) + F.coalesce(F.col("d_total"), zero)).cast(SUM_TYPE).alias("total"),
             (F.coalesce(F.col("articles"), F.lit(0)) + F.coalesce(F.col("d_n"), F.lit(0))).cast("int").alias("articles"),
-            "month", F.lit(batch_id).alias("batch_id")).checkpoint()
+            "month", F.lit(batch_id).alias("batch_id"))
+        out = out.repartition("month").checkpoint()
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
          .parquet(self.store.path(self.table)))
