@@ -115,13 +115,13 @@ def rsi(df: DataFrame, n: int = 14, col: str = "close", keep_parts: bool = False
 
 
 def price_features(prices: DataFrame, *, horizon: int = 10, vol_window: int = 30,
-                   unknown: str = "zero", keep_forward: bool = False) -> DataFrame:
+                   unknown: str = "zero", keep_forward: bool = False, carry=()) -> DataFrame:
     """Returns, volatility, shock label and chart indicators of each series.
 
-    Input: ``series_id, date, close`` (extra columns are dropped). Output
-    columns follow ``PRICE_FEATURE_COLUMNS``.
+    Input: ``series_id, date, close``; columns named in ``carry`` pass
+    through, others are dropped. Output columns follow ``PRICE_FEATURE_COLUMNS``.
     """
-    df = prices.select(KEY, ORDER, "close")
+    df = prices.select(KEY, ORDER, "close", *carry)
     df = log_return(df)
     df = trailing_return(df, 10)
     df = rolling_volatility(df, vol_window)
@@ -133,4 +133,4 @@ def price_features(prices: DataFrame, *, horizon: int = 10, vol_window: int = 30
     cols = [KEY, ORDER] + PRICE_FEATURE_COLUMNS
     if keep_forward:
         cols.append(f"forward_{horizon}")
-    return df.select(*cols)
+    return df.select(*cols, *carry)

@@ -11,11 +11,11 @@ original job relied on, with the lexicon and its modifiers as input tables:
 * exclamation and question marks amplify the sum, which is then
   normalised to (-1, 1).
 
-Plan. Headlines are exploded to one row per token with its position; the
-token valence comes from a broadcast hash lookup. Only lexicon hits (and one
-row per headline, so empty headlines still score 0) go on to three more
-lookups for the roles of the preceding tokens, read by array position, so
-no window or sort is needed. The final sum groups by the headline key, which
+Plan. Each token is paired with its three predecessors inside the token
+array (by position, so no window or sort is needed), then headlines are
+exploded to one row per token; the valence comes from a broadcast hash
+lookup. Only lexicon hits (and one row per headline, so empty headlines
+still score 0) go on to three more lookups for the predecessors' roles. The final sum groups by the headline key, which
 the input is already partitioned on when it comes from a dedup or a top-k.
 """
 
@@ -79,14 +79,20 @@ def score_headlines(docs: DataFrame, keys: Sequence[str], lexicon: DataFrame, mo
     base = (base.withColumn("cap_diff", (n_upper > 0) & (n_upper < F.size("toks")))
                 .withColumn("but_at", F.array_position(F.transform("toks", F.lower), "but")))
 
-    exploded = base.select("*", F.posexplode_outer("toks").alias("pos", "tok"))
+    # Each token travels with its three predecessors only (read by array
+    # position), so a long headline does not copy its whole token list into
+    # every exploded row.
+    items = F.transform("toks", lambda t, i: F.struct(
+        t.alias("tok"),
+        *[F.when(i >= d, F.element_at("toks", i + 1 - d)).alias(f"prev{d}") for d in (1, 2, 3)]))
+    exploded = (base.withColumn("items", items).drop("toks")
+                .select("*", F.posexplode_outer("items").alias("pos", "item"))
+                .select(*keys, "n_excl", "n_quest", "cap_diff", "but_at", "pos", "item.*"))
     hits = (exploded.join(lex, F.lower(F.col("tok")) == F.col("__tok"), "left")
             .where(F.col("valence").isNotNull() | (F.coalesce(F.col("pos"), F.lit(0)) == 0)))
 
-    # Roles and capitals of the three preceding tokens, read by array position.
+    # Roles of the three preceding tokens.
     for d in (1, 2, 3):
-        prev = F.when(F.col("pos") >= d, F.element_at("toks", F.col("pos") + F.lit(1 - d)))
-        hits = hits.withColumn(f"prev{d}", prev)
         m = mods.select(F.col("__mtok").alias(f"__m{d}"), F.col("role").alias(f"role{d}"))
         hits = hits.join(m, F.lower(F.col(f"prev{d}")) == F.col(f"__m{d}"), "left")
 

@@ -16,7 +16,7 @@ from shockcast.operators import reshape
 from shockcast.plans import panel_jobs
 from shockcast.plans.news_jobs import feature_rows
 from shockcast.schemas_panel import PANEL_KEYS
-from shockcast.session import checkpoint_dir
+from shockcast.session import materialize
 from shockcast.sources.schemas import PANEL
 
 CLASSIFIER_FEATURES = ["close", "log_return", "log_return_10", "vol_30", "sma_7", "sma_21",
@@ -30,8 +30,7 @@ QUICK_GRID_AXES = {"trees": (10,), "depth": (4, 6), "rate": (0.05,), "row_share"
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    checkpoint_dir(spark)
-    rows = prof.pooled_split(feature_rows(spark, data_dir)).checkpoint()
+    rows = materialize(prof.pooled_split(feature_rows(spark, data_dir)))
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
@@ -89,8 +88,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, grid=None) -> DataFra
         + mac.MACRO_COLUMNS
     wide = reshape.to_wide(panel, PANEL_KEYS, indicators, int_columns=("target",))
     wide = prof.impute_median(wide, [c for c in feats], ("series_id",))
-    checkpoint_dir(spark)
-    rows = prof.pooled_split(wide.where(F.col("target").isNotNull())).checkpoint()
+    rows = materialize(prof.pooled_split(wide.where(F.col("target").isNotNull())))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     grid = grid if grid is not None else mdl.param_grid(**QUICK_GRID_AXES)

@@ -15,13 +15,13 @@ from shockcast.plans import macro_jobs
 from shockcast.plans.news_jobs import feature_rows
 from shockcast.plans.price_jobs import FEATURES_CTE, features
 from shockcast.schemas_panel import PANEL_KEYS
-from shockcast.session import checkpoint_dir, warehouse_dir
+from shockcast.session import materialize, warehouse_dir
 from shockcast.sources.schemas import PANEL
 from shockcast.sources.store import TableStore
 from shockcast.sources.tables import Inputs
 
 PANEL_TABLE = "panel"
-PRICE_PANEL_TABLE = "price_panel"
+PRICE_PANEL_TABLE = PANEL_TABLE
 Z_COLUMNS = [f"z_{c}" for c in feat.SCALED_INPUTS]
 
 PRICE_PANEL_LONG_SQL = FEATURES_CTE + """
@@ -59,7 +59,7 @@ def write_price_panel(spark: SparkSession, data_dir: str) -> TableStore:
 
 
 def store_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the long price panel to its table (replacing it) and read it back."""
+    """Write the long price panel to table ``panel`` (replacing it) and read it back."""
     return write_price_panel(spark, data_dir).read(PRICE_PANEL_TABLE, PANEL)
 
 
@@ -77,9 +77,7 @@ def scaled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     once to the shared checkpoint folder and cuts the lineage, so a lost
     executor does not replay the whole feature job.
     """
-    checkpoint_dir(spark)
-    rows = feat.standardize(feature_rows(spark, data_dir))
-    return rows.checkpoint()
+    return materialize(feat.standardize(feature_rows(spark, data_dir)))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shockcast.functions.dates import parse_seen_date
 from shockcast.operators.sentiment import prepare_lookups, score_headlines
-from shockcast.session import checkpoint_dir
+from shockcast.session import checkpoint_dir, materialize
 from shockcast.sources.store import TableStore
 
 URL_BUCKETS = 64
@@ -99,7 +99,7 @@ class SentimentMaintainer:
             keep = (self.store.read(self.articles).join(buckets, "bucket")
                     .join(new.select("ukey"), "ukey", "left_anti"))
             new = keep.select(*new.columns).unionByName(new)
-        out = new.repartition("bucket").checkpoint()
+        out = materialize(new.repartition("bucket"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
          .parquet(self.store.path(self.articles)))
 
@@ -130,6 +130,6 @@ class SentimentMaintainer:
             (F.coalesce(F.col("total"), zero) + F.coalesce(F.col("d_total"), zero)).cast(SUM_TYPE).alias("total"),
             (F.coalesce(F.col("articles"), F.lit(0)) + F.coalesce(F.col("d_n"), F.lit(0))).cast("int").alias("articles"),
             "month", F.lit(batch_id).alias("batch_id"))
-        out = out.repartition("month").checkpoint()
+        out = materialize(out.repartition("month"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
          .parquet(self.store.path(self.table)))
