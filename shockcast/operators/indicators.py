@@ -120,17 +120,36 @@ def price_features(prices: DataFrame, *, horizon: int = 10, vol_window: int = 30
 
     Input: ``series_id, date, close``; columns named in ``carry`` pass
     through, others are dropped. Output columns follow ``PRICE_FEATURE_COLUMNS``.
+
+    The expressions are built in two selects (those over the close, then
+    those over returns and gains), so the plan stays small and every window
+    shares one partitioning and one sort.
     """
-    df = prices.select(KEY, ORDER, "close", *carry)
-    df = log_return(df)
-    df = trailing_return(df, 10)
-    df = rolling_volatility(df, vol_window)
-    df = forward_return(df, horizon)
-    df = shock_label(df, horizon, f"vol_{vol_window}", f"forward_{horizon}", unknown=unknown)
-    df = moving_average(df, (7, 21))
-    df = bollinger_bands(df, 20, 2.0)
-    df = rsi(df, 14)
-    cols = [KEY, ORDER] + PRICE_FEATURE_COLUMNS
+    w = series_window()
+    c = F.col("close")
+    prev = F.lag(c).over(w)
+    first = prices.select(
+        KEY, ORDER, "close", *carry,
+        F.log(c / prev).alias("log_return"),
+        F.log(c / F.lag(c, 10).over(w)).alias("log_return_10"),
+        F.log(F.lead(c, horizon).over(w) / c).alias(f"forward_{horizon}"),
+        full_frame(c, F.avg(c).over(trailing(7)), 7).alias("sma_7"),
+        full_frame(c, F.avg(c).over(trailing(21)), 21).alias("sma_21"),
+        full_frame(c, F.avg(c).over(trailing(20)) + F.lit(2.0) * F.stddev_samp(c).over(trailing(20)), 20)
+        .alias("boll_upper"),
+        full_frame(c, F.avg(c).over(trailing(20)) - F.lit(2.0) * F.stddev_samp(c).over(trailing(20)), 20)
+        .alias("boll_lower"),
+        F.greatest(c - prev, F.lit(0.0)).alias("gain"),
+        F.greatest(prev - c, F.lit(0.0)).alias("loss"))
+    r = F.col("log_return")
+    vol = full_frame(r, F.stddev_samp(r).over(trailing(vol_window)), vol_window)
+    fwd = F.col(f"forward_{horizon}")
+    hit = (F.abs(fwd) >= vol * F.lit(math.sqrt(horizon))).cast("int")
+    if unknown == "zero":
+        hit = F.coalesce(hit, F.lit(0))
+    second = first.select("*", vol.alias(f"vol_{vol_window}"), hit.alias("target"), rsi_expr(14).alias("rsi_14"))
+    cols = [KEY, ORDER, "close", "log_return", "log_return_10", f"vol_{vol_window}", "target", "sma_7", "sma_21",
+            "boll_upper", "boll_lower", "rsi_14"]
     if keep_forward:
         cols.append(f"forward_{horizon}")
-    return df.select(*cols, *carry)
+    return second.select(*cols, *carry)

@@ -9,13 +9,14 @@ landed article table:
   re-fetches sharing a url only the smallest id counts);
 * each title yields the currency-pair shaped substrings it contains, and an
   equi-join on (keyword, language) replaces a per-series scan;
-* the 250-per-chunk cap is a salted two-phase top-k, so a burst day or a hot
-  pair does not end up in a single task.
+* the 250-per-chunk cap first drops days too old to hold a kept article
+  (from per-day counts), then ranks the rest with a salted two-phase top-k,
+  so a burst day or a hot pair does not end up in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shockcast.functions.dates import chunk_index, parse_seen_date
@@ -108,9 +109,23 @@ def keyword_candidates(articles: DataFrame, plan: DataFrame, chunk_days: int = C
     return cands.withColumn("chunk", chunk_index("date", "first_date", chunk_days)).drop("first_date", "last_date")
 
 
-def cap_per_chunk(cands: DataFrame, n: int = PER_CHUNK, salts: int = 64) -> DataFrame:
-    """Keep the ``n`` latest articles of each (series, chunk), ties by smaller id."""
-    ranked = top_k_per_group(cands, ["series_id", "chunk"], [F.col("date").desc(), F.col("article_id").asc()],
+def cap_per_chunk(cands: DataFrame, n: int = PER_CHUNK, salts: int = 256) -> DataFrame:
+    """Keep the ``n`` latest articles of each (series, chunk), ties by smaller id.
+
+    Day counts per chunk (a combinable aggregate, at most 31 rows per chunk)
+    give the earliest day that can still hold a kept article; older rows are
+    dropped before any sort. The survivors go through a salted top-k, which
+    stays parallel even when one chunk's last days hold a large share of the
+    articles.
+    """
+    keys = ["series_id", "chunk"]
+    per_day = cands.groupBy(*keys, "date").agg(F.count(F.lit(1)).alias("__n"))
+    later = Window.partitionBy(*keys).orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    cutoff = (per_day.withColumn("__later", F.coalesce(F.sum("__n").over(later), F.lit(0)))
+              .where(F.col("__later") < n)
+              .groupBy(*keys).agg(F.min("date").alias("__cutoff")))
+    recent = cands.join(cutoff, keys).where(F.col("date") >= F.col("__cutoff")).drop("__cutoff")
+    ranked = top_k_per_group(recent, keys, [F.col("date").desc(), F.col("article_id").asc()],
                              n, salt_col="article_id", salts=salts)
     return ranked.drop("rank")
 
