@@ -37,10 +37,14 @@ def normalise_language(c) -> F.Column:
 
 
 def dated_articles(articles: DataFrame) -> DataFrame:
-    """Articles with a usable seen date, one row per article_id."""
+    """Articles with a usable seen date, one row per article_id.
+
+    Rows sharing an article_id are exact copies, so ``distinct`` (a hash
+    aggregate over the row) removes them.
+    """
     return (articles.withColumn("date", parse_seen_date("seendate"))
             .where(F.col("date").isNotNull())
-            .dropDuplicates(["article_id"]))
+            .distinct())
 
 
 def first_per_url(articles: DataFrame, cols: list[str]) -> DataFrame:
@@ -67,8 +71,7 @@ def search_articles(articles: DataFrame, keyword: str, language: str, start: str
     hit = (F.lower(F.col("title")).contains(keyword.lower())
            & (normalise_language("language") == language.strip().lower())
            & F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    return (dated.where(hit).dropDuplicates(["article_id"])
-            .select("article_id", "series_id", "date", "title", "language"))
+    return (dated.where(hit).select("article_id", "series_id", "date", "title", "language").distinct())
 
 
 def search_plan(bounds: DataFrame, instruments: DataFrame) -> DataFrame:

@@ -69,7 +69,9 @@ def _bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_seen_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar date of each article's seen-date text, null where unusable."""
-    arts = Inputs(spark, data_dir).articles.dropDuplicates(["article_id"])
+    # Rows sharing an article_id are exact copies, so a distinct on the
+    # needed columns (a hash aggregate) is enough.
+    arts = Inputs(spark, data_dir).articles.select("article_id", "seendate").distinct()
     return arts.select("article_id", "seendate", seen_date("seendate").alias("date"))
 
 
@@ -93,7 +95,7 @@ def capped_article_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound sentiment of every article headline."""
     t = Inputs(spark, data_dir)
-    arts = t.articles.select("article_id", "title").dropDuplicates(["article_id"])
+    arts = t.articles.select("article_id", "title").distinct()
     return sent.score_headlines(arts, ["article_id"], t.lexicon, t.modifiers)
 
 
