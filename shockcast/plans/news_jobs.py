@@ -62,6 +62,16 @@ FROM (SELECT *, row_number() OVER (PARTITION BY series_id, chunk ORDER BY date D
 WHERE rn <= 250
 """
 
+SENTIMENT_COVERAGE_SQL = CAPPED_ARTICLE_SEARCH_SQL.replace(
+    "\nSELECT series_id, chunk, article_id, date, title\nFROM (SELECT *",
+    "\n, kept AS (SELECT series_id, chunk, article_id, date, title\nFROM (SELECT *", 1).rstrip() + """)
+, news_days AS (SELECT DISTINCT series_id, date FROM kept)
+SELECT p.series_id, CAST(year(p.date) AS INTEGER) AS year, count(*) AS price_days,
+       count(n.date) AS news_days, count(n.date) / count(*)::DOUBLE AS coverage
+FROM prices p LEFT JOIN news_days n ON p.series_id = n.series_id AND p.date = n.date
+GROUP BY 1, 2
+"""
+
 
 def _bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.date_bounds(prices(spark, data_dir))
@@ -131,6 +141,22 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.dropna(how="any", subset=ind.PRICE_FEATURE_COLUMNS + ["sentiment"])
 
 
+def sentiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each series' price days per year with at least one kept article.
+
+    Days without a kept article get the neutral sentiment 0, so a low
+    coverage means the sentiment feature is mostly that fill.
+    """
+    t = Inputs(spark, data_dir)
+    px = prices(spark, data_dir).select("series_id", "date")
+    kept = news.capped_search(t.articles, prof.date_bounds(px), t.instruments)
+    days = kept.select("series_id", "date").distinct().withColumn("__news", F.lit(True))
+    rows = px.join(days, ["series_id", "date"], "left")
+    out = (rows.groupBy("series_id", F.year("date").alias("year"))
+           .agg(F.count(F.lit(1)).alias("price_days"), F.count("__news").alias("news_days")))
+    return out.withColumn("coverage", F.col("news_days") / F.col("price_days"))
+
+
 def complete_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price features with sentiment, keeping rows where no feature is missing."""
     return feature_rows(spark, data_dir).select("series_id", "date", *ind.PRICE_FEATURE_COLUMNS, "sentiment")

@@ -16,7 +16,7 @@ JOBS = [
     (eval_jobs, ["roc_auc", "roc_curve", "youden_threshold", "confusion_matrix", "classification_metrics",
                  "evaluation_report"]),
     (ingest_jobs, ["ingest_rates", "upsert_rates", "ingest_articles", "ingest_macro"]),
-    (news_jobs, ["parse_seen_date", "search_articles", "date_chunks", "capped_article_search"]),
+    (news_jobs, ["parse_seen_date", "search_articles", "date_chunks", "capped_article_search", "sentiment_coverage"]),
     (macro_jobs, ["strip_timezone", "macro_end_of_period", "macro_growth_yoy", "macro_resample_daily",
                   "macro_align", "extend_macro_calendar", "macro_bounds", "macro_daily_features",
                   "merge_and_fill"]),
