@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 
 # Model-ready inputs of scaling and PCA (the label is excluded), in the
 # order the standardized columns are listed.
+ROWS_PER_PARTITION = 250_000
+
 SCALED_INPUTS = ["close", "log_return", "vol_30", "log_return_10", "sma_7", "sma_21",
                  "boll_upper", "boll_lower", "rsi_14", "sentiment"]
 
@@ -102,7 +106,11 @@ class Regimes:
             max_iter: int = 300, tol: float = 1e-9, parallelism: int = 4) -> "Regimes":
         cols = list(cols)
         vec = VectorAssembler(inputCols=cols, outputCol="features").transform(df.select(*cols)).select("features")
-        vec = vec.cache()
+        # Every Lloyd iteration is one pass with one task per partition; size
+        # the partitions by rows so small inputs are not spread thin.
+        rows = vec.count()
+        parts = max(1, min(vec.rdd.getNumPartitions(), math.ceil(rows / ROWS_PER_PARTITION)))
+        vec = vec.coalesce(parts).cache()
 
         def start(s: int):
             km = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=tol, featuresCol="features")
