@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from shockcast.llm.chat_format import render_conversations
 from shockcast.llm.decontaminate import leak_report
+from shockcast.llm.line_dedup import dedup_lines
 from shockcast.llm.mixture_packing import pack
 from shockcast.llm.page_wrappers import extract_articles
 from shockcast.llm.pii_scan import scan_documents
 from shockcast.llm.piece_encoder import tokenizer_path
 from shockcast.llm.quality_model import QualityModel, fit_quality_model, score_documents
+from shockcast.llm.shingle_join import near_duplicates
 from shockcast.llm.token_store import read_token_index, write_token_store
+from shockcast.llm.vector_search import nearest_vectors
 from shockcast.session import scratch_path
 from shockcast.sources.tables import table_path
 
@@ -71,3 +74,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     scored = score_documents(docs, learned_quality(docs, table(spark, data_dir, "labels")))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones."""
+    return dedup_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and number of links of every document, by shared runs of words."""
+    return near_duplicates(table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every row whose vec_id is divisible by 20."""
+    return nearest_vectors(table(spark, data_dir, "embeddings"), every=20)

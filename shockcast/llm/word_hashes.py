@@ -19,8 +19,9 @@ SLICE_BYTES = 2 << 20
 
 SHINGLE_WORDS = 5
 
-_BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 1 << 64)
+#: Base of the polynomial hashes of sequences.
+BASE = 0x9E3779B97F4A7C15 | 1
+_INVERSE = pow(BASE, -1, 1 << 64)
 #: Lower-cased byte for each byte of a word, 0 for a byte between words.
 LOWER_OR_GAP = np.array([b if b >= 0x80 or 48 <= b <= 57 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 0
                          for b in range(256)], dtype=np.uint8)
@@ -46,7 +47,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def sequence_sums(values: np.ndarray) -> np.ndarray:
     """Running sums that give the hash of any slice by :func:`slice_hash`."""
-    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers(_BASE, len(values)), dtype=np.uint64)])
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers(BASE, len(values)), dtype=np.uint64)])
 
 
 def slice_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
