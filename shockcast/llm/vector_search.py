@@ -4,6 +4,9 @@ Each vector lies in the list of its nearest centre, and a query looks into the l
 nearest centres. Within a list, vectors are read in blocks of randomly rotated columns. After
 each block a hypothesis test on the partial distance tells which candidates can hardly be
 among the nearest; these are abandoned. Scores are exact.
+
+A query's closest lists come first. What they hold sets the score that a candidate from the
+other lists must reach, so these return few rows however many of them there are.
 """
 
 from __future__ import annotations
@@ -26,10 +29,14 @@ LIST_ROWS, MOST_LISTS = 256, 4096
 #: Share of the lists that each query looks into, and the fewest. Vectors without clusters need about half of the
 #: lists for nine in ten of the nearest; clustered ones do with far fewer.
 PROBED_SHARE, LEAST_PROBES = 0.55, 48
+#: Lists that are searched before the others.
+FIRST_LISTS = 8
 #: A crowded list is searched in parts of about so many vectors, and for so many queries at a time.
 PART_ROWS, PART_QUERIES = 2048, 4096
 #: Columns of a block, and how far a partial distance may exceed its expected share before its candidate is dropped.
 BLOCK_COLUMNS, SLACK = 16, 2.1
+#: Queries compared with a part of a list at once, and the share of pairs left from which these are read one by one.
+TILE_QUERIES, FEW_LEFT = 128, 1 / 16
 
 
 @dataclass
@@ -91,37 +98,48 @@ def learn_index(distinct: DataFrame, n: int, longest: float) -> Index:
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray, k: int) -> np.ndarray:
+    """Numbers of each point's ``k`` nearest centres, nearest first."""
     out = np.empty((len(points), min(k, len(centres))), np.int64)
     for i in range(0, len(points), 1024):
         far = (centres * centres).sum(1) - 2 * points[i:i + 1024] @ centres.T
-        out[i:i + 1024] = np.argpartition(far, out.shape[1] - 1, 1)[:, :out.shape[1]] if out.shape[1] < len(centres) else np.arange(len(centres))
+        out[i:i + 1024] = np.argsort(far, 1)[:, :k] if k > 1 else np.argmin(far, 1)[:, None]
     return out
 
 
-def scan(queries: np.ndarray, vectors: np.ndarray, index: Index, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each query the places and scores of its ``k`` nearest vectors, abandoning candidates early."""
-    turned = index.lifted(vectors) @ index.rotation
+def scan(queries: np.ndarray, vectors: np.ndarray, floors: np.ndarray, index: Index, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pairs of queries and vectors with their scores: each query's ``k`` nearest vectors that reach its floor, and ties.
+
+    Candidates are abandoned early, by their distance in the first columns.
+    """
+    turned, size = index.lifted(vectors) @ index.rotation, index.size + 1
     asked = np.column_stack([queries, np.zeros(len(queries))]) @ index.rotation
-    size = turned.shape[1]
     ends = [*range(BLOCK_COLUMNS, size, BLOCK_COLUMNS), size]
-    first = np.arange(min(len(vectors), 2 * k))
-    rest = np.arange(len(first), len(vectors))
-    for query, whole in zip(asked, queries):
-        places, done = rest, 0
-        if len(rest):
-            known = ((turned[first] - query) ** 2).sum(1)
-            limit = np.partition(known, k - 1)[k - 1]
-            partial = np.zeros(len(rest))
-            for end in ends:
-                partial += ((turned[places, done:end] - query[done:end]) ** 2).sum(1)
-                keep = partial <= limit * end / size * (1 + SLACK / np.sqrt(end)) ** 2 if end < size else partial <= limit * (1 + 1e-9)
-                places, partial, done = places[keep], partial[keep], end
-        places = np.concatenate([first, places])
-        scores = (vectors[places] * whole).sum(1)
-        if len(places) > k:  # ties at the limit stay
-            best = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
-            places, scores = places[best], scores[best]
-        yield places, scores
+    for begin in range(0, len(queries), TILE_QUERIES):
+        whole, tile, floor = (x[begin:begin + TILE_QUERIES] for x in (queries, asked, floors))
+        if len(vectors) > k:  # some vectors give a floor to begin with
+            known = whole @ vectors[: 2 * k].T
+            floor = np.maximum(floor, np.partition(known, -k, 1)[:, -k])
+        margin = 1e-9 * index.longest
+        limit = index.longest + (whole * whole).sum(1) - 2 * floor + 4 * margin  # squared distance at the floor
+        partial, left, done = np.zeros((len(tile), len(vectors))), np.ones((len(tile), len(vectors)), bool), 0
+        for end in ends:
+            one, two = tile[:, done:end], turned[:, done:end]
+            if np.count_nonzero(left) > FEW_LEFT * left.size:
+                partial += (one * one).sum(1)[:, None] + (two * two).sum(1) - 2 * one @ two.T
+            else:
+                i, j = np.nonzero(left)
+                partial[i, j] += ((one[i] - two[j]) ** 2).sum(1)
+            most = limit * end / size * (1 + SLACK / np.sqrt(end)) ** 2 if end < size else limit
+            left &= partial <= most[:, None]
+            done = end
+        i, j = np.nonzero(left)
+        scores = (vectors[j] * whole[i]).sum(1)
+        order = np.lexsort((-scores, i))
+        i, j, scores = i[order], j[order], scores[order]
+        first = np.searchsorted(i, np.arange(len(tile)))
+        last = np.minimum(first + k, np.searchsorted(i, np.arange(len(tile)), side="right")) - 1
+        best = scores >= np.maximum(scores[last], floor - margin)[i] if len(i) else np.zeros(0, bool)
+        yield i[best] + begin, j[best], scores[best]
 
 
 def nearest_vectors(vectors: DataFrame, every: int, k: int = NEAREST) -> DataFrame:
@@ -153,39 +171,46 @@ def nearest_vectors(vectors: DataFrame, every: int, k: int = NEAREST) -> DataFra
                     points = np.column_stack([x, np.zeros(len(x))]) if probes > 1 else index.lifted(x)
                     near = nearest_centres(points, index.centres, probes)
                     at = pa.array(np.repeat(np.arange(len(x)), near.shape[1]))
-                    yield pa.RecordBatch.from_arrays([pa.array(near.ravel()), batch[ids].take(at), batch["vector"].take(at)],
-                                                     names=["list", ids, "vector"])
+                    place = np.tile(np.arange(near.shape[1], dtype=np.int32), len(x))
+                    yield pa.RecordBatch.from_arrays([pa.array(near.ravel()), pa.array(place), batch[ids].take(at), batch["vector"].take(at)],
+                                                     names=["list", "place", ids, "vector"])
         return assign
 
-    held = stored(distinct.select("class", "vector").mapInArrow(listed("class", 1), "list long, class long, vector binary"), "lists")
+    held = stored(distinct.select("class", "vector").mapInArrow(listed("class", 1), "list long, place int, class long, vector binary"), "lists")
     probes = max(LEAST_PROBES, round(PROBED_SHARE * len(index.centres)))
-    probing = stored(queries.mapInArrow(listed("query", probes), "list long, query long, vector binary"), "probes")
+    probing = stored(queries.mapInArrow(listed("query", probes), "list long, place int, query long, vector binary"), "probes")
     # at most MOST_LISTS rows
     parts = F.broadcast(held.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts")))
-    turns = F.broadcast(probing.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_QUERIES).cast("int").alias("turns")))
-    left = (held.join(parts, "list").join(turns, "list").withColumn("part", F.expr("pmod(xxhash64(class), parts)"))
-            .withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns").cast("long") - 1)))
-            .select("list", "part", "turn", "class", "vector"))
-    right = (probing.join(parts, "list").join(turns, "list").withColumn("turn", F.expr("pmod(xxhash64(query), turns)"))
-             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)))
-             .select("list", "part", "turn", "query", "vector"))
 
     def search(candidates: pa.Table, asked: pa.Table) -> pa.Table:
-        out = [[], [], []]
+        out = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
         if len(candidates) and len(asked):
-            candidates = candidates.sort_by("class")
-            ids, names = candidates["class"].to_numpy(), asked["query"].to_numpy()
-            found = scan(rows_of(asked["vector"]), rows_of(candidates["vector"]), index, k + 1)
-            for name, (places, scores) in zip(names, found):
-                out[0].append(np.full(len(places), name))
-                out[1].append(ids[places])
+            found = scan(rows_of(asked["vector"]), rows_of(candidates["vector"]), asked["floor"].to_numpy(), index, k + 1)
+            for queries_at, places, scores in found:
+                out[0].append(asked["query"].to_numpy()[queries_at])
+                out[1].append(candidates["class"].to_numpy()[places])
                 out[2].append(scores)
-        columns = [np.concatenate([np.zeros(0, t), *c]) for c, t in zip(out, (np.int64, np.int64, np.float64))]
-        return pa.table(dict(zip(("query", "class", "score"), columns)))
+        return pa.table(dict(zip(("query", "class", "score"), map(np.concatenate, out))))
+
+    def searched(asked: DataFrame) -> DataFrame:
+        """The best of each list for its queries (list, query, vector, floor): query, class, score."""
+        turns = F.broadcast(asked.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_QUERIES).cast("int").alias("turns")))
+        left = (held.join(parts, "list").join(turns, "list").withColumn("part", F.expr("pmod(xxhash64(class), parts)"))
+                .withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns").cast("long") - 1)))
+                .select("list", "part", "turn", "class", "vector"))
+        right = (asked.join(parts, "list").join(turns, "list").withColumn("turn", F.expr("pmod(xxhash64(query), turns)"))
+                 .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)))
+                 .select("list", "part", "turn", "query", "vector", "floor"))
+        key = ["list", "part", "turn"]
+        found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(search, "query long, class long, score double")
+        return stored(found, "found")
 
-    key = ["list", "part", "turn"]
-    found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(search, "query long, class long, score double")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "class")
+    none = F.lit(float("-inf"))
+    first = searched(probing.where(F.col("place") < FIRST_LISTS).withColumn("floor", none))
+    floors = first.withColumn("n", F.row_number().over(best)).where(F.col("n") == k + 1).select("query", F.col("score").alias("floor"))
+    rest = probing.where(F.col("place") >= FIRST_LISTS).join(floors, "query", "left").withColumn("floor", F.coalesce("floor", none))
+    found = first.union(searched(rest))
     near = found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).drop("n")
     near = near.join(distinct.select("class", "ids"), "class").select("query", "score", F.explode("ids").alias("vec_id"))
     nearest = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
