@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Zoned ISO time as the macro deliveries write it: local clock plus Z or +-hh:mm.
-ZONED_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$"
+ZONED_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def parse_seen_date(c) -> Column:
@@ -17,7 +17,7 @@ def parse_seen_date(c) -> Column:
     """
     x = F.col(c) if isinstance(c, str) else c
     head = F.substring_index(x, "T", 1)
-    return F.when(head.rlike(r"^[0-9]{8}$"), F.try_to_date(head, "yyyyMMdd"))
+    return F.when(head.rlike(r"^[0-9]{8}\z"), F.try_to_date(head, "yyyyMMdd"))
 
 
 def local_time(c) -> Column:

@@ -1,7 +1,7 @@
 """Feature learning on the model-ready rows: per-series z-scores, variance-targeted
 PCA and k-means market regimes.
 
-Fitting is distributed MLlib work over all pooled rows; only the fitted
+Fitting is distributed work over all pooled rows; only the fitted
 parameters (a 10 x 10 loading matrix, three centroids) reach the driver.
 Scores and regime labels are then plain column expressions, so they are
 added to the rows without a join.
@@ -9,21 +9,19 @@ added to the rows without a join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-
-import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+import pyarrow as pa
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows that the k-means starts are drawn from at most, and steps taken on these alone.
+START_ROWS, SAMPLE_STEPS = 20_000, 30
+
 # Model-ready inputs of scaling and PCA (the label is excluded), in the
 # order the standardized columns are listed.
-ROWS_PER_PARTITION = 250_000
-
 SCALED_INPUTS = ["close", "log_return", "vol_30", "log_return_10", "sma_7", "sma_21",
                  "boll_upper", "boll_lower", "rsi_14", "sentiment"]
 
@@ -92,8 +90,71 @@ def long_scores(df: DataFrame, pca: VariancePCA, keys: Sequence[str] = ("series_
     return df.select(*keys, F.inline(pairs))
 
 
+def plus_plus(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Centres drawn far from each other, then moved by the sample alone so that few passes over all rows remain."""
+    rng = np.random.default_rng(seed)
+    centers = sample[[rng.integers(len(sample))]]
+    while len(centers) < k:
+        far = ((sample[:, None] - centers) ** 2).sum(2).min(1)
+        centers = np.vstack([centers, sample[rng.choice(len(sample), p=far / far.sum())]])
+    for _ in range(SAMPLE_STEPS):
+        own = ((sample[:, None] - centers) ** 2).sum(2).argmin(1)
+        centers = np.array([sample[own == j].mean(0) if (own == j).any() else centers[j] for j in range(k)])
+    return centers
+
+
+def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre (ties to the lower number) and its squared distance."""
+    far = np.stack([((points - c) ** 2).sum(1) for c in centers], 1)
+    return far.argmin(1), far.min(1)
+
+
+def fixed_points(points: DataFrame, starts: list[np.ndarray]) -> list[tuple[np.ndarray, float]]:
+    """Final centres and cost of each start, once no point changes its cluster any more.
+
+    A step is one pass that sends a row per start, cluster and batch of points into a sum. A cluster that
+    becomes empty goes on from the point farthest from its centre.
+    """
+    cols, k = points.columns, len(starts[0])
+    now, before, done = dict(enumerate(starts)), {}, []
+    while now:
+        def step(batches: Iterator[pa.RecordBatch], now=now, before=before) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                x = np.column_stack([c.to_numpy() for c in batch.columns]) if len(batch) else np.zeros((0, len(cols)))
+                out = []
+                for i, centers in now.items():
+                    own, far = nearest(x, centers)
+                    moved = own != nearest(x, before[i])[0] if i in before else np.ones(len(x), bool)
+                    for j in np.unique(own).tolist():
+                        at = np.flatnonzero(own == j)
+                        out.append({"start": i, "cluster": j, "n": len(at), "moved": int(moved[at].sum()), "cost": far[at].sum(),
+                                    "far": far[at].max(), "farthest": x[at[far[at].argmax()]].tolist(),
+                                    **{f"sum_{c}": v for c, v in enumerate(x[at].sum(0))}})
+                yield pa.RecordBatch.from_pylist(out, schema=schema)
+
+        schema = pa.schema([("start", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()), ("moved", pa.int64()), ("cost", pa.float64()),
+                            ("far", pa.float64()), ("farthest", pa.list_(pa.float64())), *((f"sum_{c}", pa.float64()) for c in range(len(cols)))])
+        sums = [F.sum(f"sum_{c}").alias(f"sum_{c}") for c in range(len(cols))]
+        rows = (points.mapInArrow(step, "start int, cluster int, n long, moved long, cost double, far double, farthest array<double>, "
+                                  + ", ".join(f"sum_{c} double" for c in range(len(cols))))
+                .groupBy("start", "cluster").agg(F.sum("n").alias("n"), F.sum("moved").alias("moved"), F.sum("cost").alias("cost"),
+                                                 F.max(F.struct("far", "farthest")).alias("far"), *sums).collect())
+        following = {}
+        for i, centers in now.items():
+            own = {r.cluster: r for r in rows if r.start == i}
+            means = np.array([[own[j][f"sum_{c}"] / own[j].n for c in range(len(cols))] if j in own else centers[j] for j in range(k)])
+            if len(own) == k and not sum(r.moved for r in own.values()):
+                done.append((means, sum(r.cost for r in own.values())))
+                continue
+            if len(own) < k:
+                means[next(j for j in range(k) if j not in own)] = max(own.values(), key=lambda r: r.far.far).far.farthest
+            following[i] = means
+        now, before = following, {i: c for i, c in now.items() if i in following}
+    return done
+
+
 class Regimes:
-    """k-means regimes: the lowest-cost of several seeded starts, run to a fixed point."""
+    """k-means regimes: the lowest-cost of several seeded starts, each run until no row changes cluster."""
 
     def __init__(self, centers: np.ndarray, cols: Sequence[str], cost: float):
         order = np.argsort(centers[:, 0], kind="stable")
@@ -102,55 +163,23 @@ class Regimes:
         self.cost = cost
 
     @classmethod
-    def fit(cls, df: DataFrame, cols: Sequence[str], k: int = 3, starts: int = 10, seed: int = 42,
-            max_iter: int = 300, tol: float = 1e-9, parallelism: int = 4) -> "Regimes":
+    def fit(cls, df: DataFrame, cols: Sequence[str], k: int = 3, starts: int = 10, seed: int = 42) -> "Regimes":
+        """Each start begins with k-means++ centres on a bounded sample; all starts share one pass over the rows
+        per step. Raises ValueError if the rows have fewer than ``k`` different points."""
         cols = list(cols)
-        vec = VectorAssembler(inputCols=cols, outputCol="features").transform(df.select(*cols)).select("features")
-        # Every Lloyd iteration is one pass with one task per partition; size
-        # the partitions by rows so small inputs are not spread thin.
-        rows = vec.count()
-        parts = max(1, min(vec.rdd.getNumPartitions(), math.ceil(rows / ROWS_PER_PARTITION)))
-        vec = vec.coalesce(parts).cache()
-
-        def start(s: int):
-            km = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=tol, featuresCol="features")
-            model = km.fit(vec)
-            centers = np.array([c for c in model.clusterCenters()])
-            return s, centers, float(model.summary.trainingCost)
-
+        points = df.select(*[F.col(c).cast("double") for c in cols]).persist()
         try:
-            # Starts are independent distributed fits; a few run side by side.
-            with ThreadPoolExecutor(max_workers=parallelism) as pool:
-                fits = sorted(pool.map(start, range(starts)), key=lambda t: t[0])
+            share = min(1.0, 2 * START_ROWS / max(points.count(), 1))
+            sample = np.array(points.sample(share, seed).limit(START_ROWS).collect(), dtype=float).reshape(-1, len(cols))
+            if len(np.unique(sample, axis=0)) < k:
+                sample = np.array(points.distinct().limit(START_ROWS).collect(), dtype=float).reshape(-1, len(cols))
+            if len(np.unique(sample, axis=0)) < k:
+                raise ValueError(f"k-means needs at least {k} different points")
+            fits = fixed_points(points, [plus_plus(sample, k, seed + i) for i in range(starts)])
         finally:
-            vec.unpersist()
-        best = None
-        for _, centers, cost in fits:
-            if len(centers) == k and (best is None or cost < best[1]):
-                best = (centers, cost)
-        if best is None:
-            raise ValueError(f"k-means found fewer than {k} clusters")
-        return cls(best[0], cols, best[1]).refine(df)
-
-    def refine(self, df: DataFrame, max_rounds: int = 50) -> "Regimes":
-        """Lloyd steps on the exact assignment until it is a fixed point.
-
-        Each round is one aggregate over the points (three centroid rows
-        come back); it stops once every centroid equals the mean of its points.
-        """
-        current = self
-        pts = df.select(*self.cols)
-        for _ in range(max_rounds):
-            means = (pts.withColumn("__c", current.assign()).groupBy("__c")
-                     .agg(*[F.avg(c).alias(c) for c in self.cols], F.count(F.lit(1)).alias("__n"))
-                     .orderBy("__c").collect())
-            if len(means) < len(current.centers):
-                raise ValueError("a k-means cluster became empty")
-            new = np.array([[r[c] for c in self.cols] for r in means])
-            if np.allclose(new, current.centers, rtol=0.0, atol=1e-12):
-                return current
-            current = Regimes(new, self.cols, self.cost)
-        return current
+            points.unpersist()
+        centers, cost = min(fits, key=lambda fit: fit[1])
+        return cls(centers, cols, cost)
 
     def assign(self) -> Column:
         """Index of the nearest centroid (ties to the lower index), as a column expression."""

@@ -96,8 +96,8 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ("model_id",), label: str = "
     out = (pts.groupBy(*by)
            .agg(F.first("P").alias("positives"), F.first("N").alias("negatives"),
                 F.sum(pair).alias("__wins")))
-    pn = F.col("positives") * F.col("negatives")
-    auc = F.when(pn > 0, F.col("__wins") / pn.cast("double"))
+    pn = F.col("positives").cast("double") * F.col("negatives")
+    auc = F.when(pn > 0, F.col("__wins") / pn)
     return (out.withColumn("auc", auc).withColumn("gini", F.lit(2.0) * F.col("auc") - F.lit(1.0))
             .select(*by, "positives", "negatives", "auc", "gini"))
 
@@ -200,7 +200,7 @@ def evaluation_report(scored: DataFrame, by: Sequence[str] = ("model_id",), labe
     beats = F.col("b.j") > 0
     tp = F.when(beats, F.col("b.tp")).otherwise(F.lit(0)).cast("long")
     fp = F.when(beats, F.col("b.fp")).otherwise(F.lit(0)).cast("long")
-    auc = F.col("__wins") / (F.col("positives") * F.col("negatives")).cast("double")
+    auc = F.col("__wins") / (F.col("positives").cast("double") * F.col("negatives"))
     out = agg.select(
         *by, "positives", "negatives",
         F.when(both, auc).alias("auc"),

@@ -5,13 +5,11 @@ The original job paged a news service per 31-day chunk with at most 250
 articles per request. Here every series' searches run at once over the
 landed article table:
 
-* articles are dated and deduplicated once (repeated ids are copies; among
-  re-fetches sharing a url only the smallest id counts);
-* each title yields the currency-pair shaped substrings it contains, and an
-  equi-join on (keyword, language) replaces a per-series scan;
-* the 250-per-chunk cap first drops days too old to hold a kept article
-  (from per-day counts), then ranks the rest with a salted two-phase top-k,
-  so a burst day or a hot pair does not end up in a single task.
+* each title yields the currency-pair shaped substrings it contains, and a
+  join on (keyword, language) replaces a per-series scan;
+* of the copies that a search finds under one url only the smallest id counts;
+* the 250-per-chunk cap is applied per keyword and day first, so an article
+  meets only the series and chunks that may keep it.
 """
 
 from __future__ import annotations
@@ -91,50 +89,65 @@ def date_chunks(bounds: DataFrame, chunk_days: int = CHUNK_DAYS, span_days: int
                          F.least(F.date_add(start, span_days), F.col("last_date")).alias("chunk_end"))
 
 
-def keyword_candidates(articles: DataFrame, plan: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
-    """(series_id, chunk, article) rows for every series whose search returns the article."""
-    pair_plan = plan.where(F.col("kw").rlike(PAIR_SHAPE))
-    other_plan = plan.where(~F.col("kw").rlike(PAIR_SHAPE))
-    arts = first_per_url(dated_articles(articles), ["article_id", "url", "date", "title", "language"])
-    arts = arts.withColumn("lang", normalise_language("language"))
+def keyword_hits(articles: DataFrame, plan: DataFrame) -> DataFrame:
+    """Dated articles by the searches that return them: kw, lang, date, article_id, url, title.
 
-    pairs = arts.select("*", F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower(F.coalesce("title", F.lit(""))), F.lit(PAIR_SCAN), 1))).alias("kw"))
-    cols = ["series_id", "article_id", "date", "title", "first_date", "last_date"]
-    cands = pairs.join(pair_plan, ["kw", "lang"]).select(*cols)
-    if other_plan.limit(1).count() > 0:
+    Series that share a keyword and language share these rows.
+    """
+    searches = plan.select("kw", "lang").distinct()
+    arts = (articles.select("article_id", "url", "title", parse_seen_date("seendate").alias("date"),
+                            normalise_language("language").alias("lang"))
+            .where(F.col("date").isNotNull() & F.col("title").isNotNull()))
+    cols = ["kw", "lang", "date", "article_id", "url", "title"]
+    pairs = arts.where(F.lower("title").rlike(PAIR_SCAN)).select("*", F.explode(F.array_distinct(
+        F.regexp_extract_all(F.lower("title"), F.lit(PAIR_SCAN), 1))).alias("kw"))
+    hits = pairs.join(searches.where(F.col("kw").rlike(PAIR_SHAPE)), ["kw", "lang"], "left_semi").select(*cols)
+    other = searches.where(~F.col("kw").rlike(PAIR_SHAPE))
+    if not other.isEmpty():
         # Keywords of another shape fall back to a substring test against each title.
-        by_text = arts.join(other_plan.withColumnRenamed("lang", "plang"),
-                            (F.col("lang") == F.col("plang"))
-                            & F.lower(F.col("title")).contains(F.col("kw")))
-        cands = cands.unionByName(by_text.select(*cols))
-    cands = cands.where(F.col("date").between(F.col("first_date"), F.col("last_date")))
-    return cands.withColumn("chunk", chunk_index("date", "first_date", chunk_days)).drop("first_date", "last_date")
-
-
-def cap_per_chunk(cands: DataFrame, n: int = PER_CHUNK, salts: int = 256) -> DataFrame:
-    """Keep the ``n`` latest articles of each (series, chunk), ties by smaller id.
-
-    Day counts per chunk (a combinable aggregate, at most 31 rows per chunk)
-    give the earliest day that can still hold a kept article; older rows are
-    dropped before any sort. The survivors go through a salted top-k, which
-    stays parallel even when one chunk's last days hold a large share of the
-    articles.
+        by_text = arts.join(other.withColumnRenamed("lang", "plang"),
+                            (F.col("lang") == F.col("plang")) & F.lower("title").contains(F.col("kw")))
+        hits = hits.unionByName(by_text.select(*cols))
+    return hits
+
+
+def first_hits(hits: DataFrame) -> DataFrame:
+    """One row per search, day and url (the smallest article_id), with whether the url has hits on other days too."""
+    key = F.coalesce("url", F.concat(F.lit("\u0000"), F.col("article_id").cast("string"))).alias("ukey")
+    days = (hits.select("kw", "lang", "date", key, "article_id", "title").groupBy("kw", "lang", "ukey", "date")
+            .agg(F.min(F.struct("article_id", "title")).alias("r")))
+    other_days = F.count(F.lit(1)).over(Window.partitionBy("kw", "lang", "ukey")) > 1
+    return days.withColumn("several", other_days).select("kw", "lang", "date", "ukey", "several", "r.article_id", "r.title")
+
+
+def capped_candidates(hits: DataFrame, plan: DataFrame, n: int = PER_CHUNK, salts: int = 64) -> DataFrame:
+    """series_id, chunk, article_id, date, title: for every series the articles that can be among the ``n`` latest of a chunk.
+
+    The cap is applied before articles meet series. No chunk keeps more than the ``n`` smallest ids of one day,
+    nor any of a day that ``n`` later articles follow. A url seen on several days counts once, on a day that
+    depends on the series' dates, so these few rows skip the cap.
     """
-    keys = ["series_id", "chunk"]
-    per_day = cands.groupBy(*keys, "date").agg(F.count(F.lit(1)).alias("__n"))
-    later = Window.partitionBy(*keys).orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    cutoff = (per_day.withColumn("__later", F.coalesce(F.sum("__n").over(later), F.lit(0)))
-              .where(F.col("__later") < n)
-              .groupBy(*keys).agg(F.min("date").alias("__cutoff")))
-    recent = cands.join(cutoff, keys).where(F.col("date") >= F.col("__cutoff")).drop("__cutoff")
-    ranked = top_k_per_group(recent, keys, [F.col("date").desc(), F.col("article_id").asc()],
-                             n, salt_col="article_id", salts=salts)
-    return ranked.drop("rank")
+    firsts = first_hits(hits)
+    daily = top_k_per_group(firsts.where(~F.col("several")), ["kw", "lang", "date"], [F.col("article_id").asc()], n,
+                            salt_col="article_id", salts=salts).drop("rank", "several", "ukey")
+    during = F.col("date").between(F.col("first_date"), F.col("last_date"))
+    chunk = chunk_index("date", "first_date").alias("chunk")
+    counts = daily.groupBy("kw", "lang", "date").agg(F.count(F.lit(1)).alias("found"))
+    later = Window.partitionBy("series_id", "chunk").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = (counts.join(plan, ["kw", "lang"]).where(during).select("series_id", chunk, "kw", "lang", "date", "found")
+            .withColumn("later", F.coalesce(F.sum("found").over(later), F.lit(0))).where(F.col("later") < n)
+            .select("series_id", "chunk", "kw", "lang", "date"))
+    cols = ["series_id", "chunk", "article_id", "date", "title"]
+    moved = (firsts.where("several").join(plan, ["kw", "lang"]).where(during)
+             .groupBy("series_id", "ukey").agg(F.min(F.struct("article_id", "date", "title", chunk)).alias("r"))
+             .select("series_id", "r.*"))
+    return days.join(daily, ["kw", "lang", "date"]).select(*cols).unionByName(moved.select(*cols))
 
 
 def capped_search(articles: DataFrame, bounds: DataFrame, instruments: DataFrame,
                   n: int = PER_CHUNK) -> DataFrame:
     """The news request loop as one scan: ``series_id, chunk, article_id, date, title``."""
-    cands = keyword_candidates(articles, search_plan(bounds, instruments))
-    return cap_per_chunk(cands, n).select("series_id", "chunk", "article_id", "date", "title")
+    plan = search_plan(bounds, instruments)
+    cands = capped_candidates(keyword_hits(articles, plan), plan, n)
+    kept = top_k_per_group(cands, ["series_id", "chunk"], [F.col("date").desc(), F.col("article_id").asc()], n, salt_col="article_id", salts=8)
+    return kept.select("series_id", "chunk", "article_id", "date", "title")

@@ -58,11 +58,11 @@ def scan_series(rates: DataFrame, instruments: DataFrame, ids: Iterable[str],
     """Read named series from a start date: ``series_id, date, close``.
 
     The id and date filters are applied to the raw loads so they reach the
-    Parquet scan as pushed filters.
+    Parquet scan as pushed filters. A series without an instrument is quoted as its price.
     """
     ids = list(ids)
     picked = rates.where(F.col("series_id").isin(ids) & (F.col("date") >= F.lit(start).cast("date")))
     loads = latest_valid_loads(picked)
-    return (attach_instrument(loads, instruments.where(F.col("series_id").isin(ids)),
-                              apply_start=False)
-            .select("series_id", "date", "close"))
+    quotes = instruments.where(F.col("series_id").isin(ids)).select("series_id", "invert")
+    return (loads.join(quotes, "series_id", "left")
+            .select("series_id", "date", invert_rate("rate", F.coalesce("invert", F.lit(False))).alias("close")))

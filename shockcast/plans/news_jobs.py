@@ -46,16 +46,16 @@ CAPPED_ARTICLE_SEARCH_SQL = _BOUNDS + f"""
   FROM bounds b JOIN instruments i ON b.series_id = i.series_id
 ), arts AS (
   SELECT DISTINCT ON (article_id) *, {_SEEN} AS d FROM articles
-), dedup AS (
-  SELECT * FROM (SELECT *, min(article_id) OVER (PARTITION BY url) AS first_id FROM arts WHERE d IS NOT NULL)
-  WHERE url IS NULL OR article_id = first_id
-), cand AS (
-  SELECT p.series_id, a.article_id, a.d AS date, a.title,
+), found AS (
+  SELECT p.series_id, a.article_id, a.url, a.d AS date, a.title,
          CAST(floor((a.d - p.first_date) / 31) AS INTEGER) AS chunk
-  FROM dedup a JOIN plan p
+  FROM arts a JOIN plan p
     ON contains(lower(a.title), p.kw)
    AND lower(regexp_replace(a.language, '^\\s+|\\s+$', '', 'g')) = p.lang
    AND a.d BETWEEN p.first_date AND p.last_date
+), cand AS (
+  SELECT * EXCLUDE (first_id) FROM (SELECT *, min(article_id) OVER (PARTITION BY series_id, url) AS first_id FROM found)
+  WHERE url IS NULL OR article_id = first_id
 )
 SELECT series_id, chunk, article_id, date, title
 FROM (SELECT *, row_number() OVER (PARTITION BY series_id, chunk ORDER BY date DESC, article_id) AS rn FROM cand)

@@ -83,7 +83,7 @@ WITH valid AS (
     AND rate IS NOT NULL AND isfinite(rate) AND rate > 0
 )
 SELECT v.series_id, v.date, CASE WHEN i.invert THEN 1.0 / v.rate ELSE v.rate END AS close
-FROM valid v JOIN instruments i ON v.series_id = i.series_id
+FROM valid v LEFT JOIN instruments i ON v.series_id = i.series_id
 WHERE v.rn = 1
 """
 
