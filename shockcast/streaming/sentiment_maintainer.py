@@ -1,20 +1,14 @@
 """Incremental daily headline sentiment as fetched articles stream in.
 
-State is two tables in the store:
+State is two tables of changes:
 
-* ``<table>_articles``: the counted article of every url (the smallest
-  article_id among re-fetches; an article without url counts on its own),
-  with its series, day and score. Partitioned by a hash bucket of the url
-  key, so a replacement always lands in the partition of the row it replaces.
-* ``<table>``: per (series_id, day) the exact decimal sum of scores and the
-  article count, partitioned by month. A day whose count drops to 0 stays as
-  a zero row, so no partition ever has to be deleted; readers keep count > 0.
+* ``<table>_articles``: the counted article of every url (the smallest article_id among
+  re-fetches; an article without url counts on its own) with its series, day and score, and
+  the article that it replaced;
+* ``<table>``: per (series_id, date) the exact decimal sum of scores and the article count.
 
-Exactly once: a batch first writes its change set (new winners and the rows
-they replace) under its batch id, computed against the state before the
-batch. Replacing winners is idempotent; each month of the daily table
-records the last batch added to it, so a batch replayed after a failure
-skips the months it already updated.
+A batch writes the articles that it changed, and from these the days. Both writes count only
+once they have completed, so a batch that is stopped and replayed is counted once.
 """
 
 from __future__ import annotations
@@ -24,112 +18,56 @@ from pyspark.sql import functions as F
 
 from shockcast.functions.dates import parse_seen_date
 from shockcast.operators.sentiment import prepare_lookups, score_headlines
-from shockcast.session import checkpoint_dir, materialize
-from shockcast.sources.store import TableStore
+from shockcast.session import checkpoint_dir
+from shockcast.sources.store import ChangeTable, TableStore
 
-URL_BUCKETS = 64
 SUM_TYPE = "decimal(38,4)"
 
 
 class SentimentMaintainer:
     def __init__(self, spark: SparkSession, store: TableStore, lexicon: DataFrame, modifiers: DataFrame,
-                 table: str = "daily_sentiment_live", buckets: int = URL_BUCKETS):
-        self.spark = spark
-        self.store = store
-        self.lexicon = lexicon
-        self.modifiers = modifiers
-        self.table = table
-        self.articles = f"{table}_articles"
-        self.changes = f"{table}_changes"
-        self.buckets = buckets
-        self._lookups = None
+                 table: str = "daily_sentiment_live"):
         checkpoint_dir(spark)
+        self.lexicon, self.modifiers = lexicon, modifiers
+        self.articles = ChangeTable(store, f"{table}_articles", ["ukey"])
+        self.days = ChangeTable(store, table, ["series_id", "date"])
+        self._lookups = None
 
     def read(self) -> DataFrame:
         """Current daily result: ``series_id, date, sentiment, articles``."""
-        d = self.store.read(self.table).where(F.col("articles") > 0)
-        return d.select("series_id", "date", (F.col("total").cast("double") / F.col("articles")).alias("sentiment"),
-                        F.col("articles").cast("long").alias("articles"))
-
-    def _key(self) -> F.Column:
-        # An article without url is its own group; NUL never occurs in a url.
-        return F.coalesce(F.col("url"), F.concat(F.lit("\u0000"), F.col("article_id").cast("string")))
+        return self.days.read().where("articles > 0").select(
+            "series_id", "date", (F.col("total").cast("double") / F.col("articles")).alias("sentiment"), "articles")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changes_path = f"{self.changes}/batch={batch_id}"
-        if not self.store.exists(changes_path):
-            self._write_changes(batch, changes_path)
-        changes = self.store.read(changes_path)
-        months = [r[0] for r in changes.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
-        if not months:
-            return
-        self._apply_articles(changes)
-        self._apply_days(changes, batch_id, months)
+        if not self.articles.has(batch_id):
+            self.articles.write(self._changed_articles(batch, self.articles.read(before=batch_id)), batch_id)
+        if not self.days.has(batch_id):
+            self.days.write(self._changed_days(self.articles.batch(batch_id), self.days.read(before=batch_id)), batch_id)
 
-    def _write_changes(self, batch: DataFrame, path: str) -> None:
-        rows = batch.withColumn("date", parse_seen_date("seendate")).where(F.col("date").isNotNull())
-        rows = rows.withColumn("ukey", self._key())
-        cand = (rows.groupBy("ukey")
-                .agg(F.min_by(F.struct("article_id", "series_id", "date", "title"), "article_id").alias("r"))
-                .select("ukey", "r.*"))
-        cand = cand.withColumn("bucket", F.pmod(F.xxhash64("ukey"), F.lit(self.buckets)).cast("int"))
-        if self.store.exists(self.articles):
-            old = self.store.read(self.articles).select(
-                "bucket", "ukey", F.col("article_id").alias("old_id"), F.col("series_id").alias("old_series"),
-                F.col("date").alias("old_date"), F.col("compound").alias("old_compound"))
-            cand = cand.join(old, ["bucket", "ukey"], "left").where(
-                F.col("old_id").isNull() | (F.col("article_id") < F.col("old_id")))
+    def _changed_articles(self, batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+        # An article without url is its own group; NUL never occurs in a url.
+        key = F.coalesce("url", F.concat(F.lit("\u0000"), F.col("article_id").cast("string")))
+        found = (batch.withColumn("date", parse_seen_date("seendate")).where("date is not null").groupBy(key.alias("ukey"))
+                 .agg(F.min_by(F.struct("article_id", "series_id", "date", "title"), "article_id").alias("r")).select("ukey", "r.*"))
+        old = F.struct("article_id", "series_id", "date", "compound").alias("old")
+        if stored is None:
+            empty = F.lit(None).cast("struct<article_id: bigint, series_id: string, date: date, compound: double>")
+            found = found.withColumn("old", empty)
         else:
-            cand = (cand.withColumn("old_id", F.lit(None).cast("long"))
-                    .withColumn("old_series", F.lit(None).cast("string"))
-                    .withColumn("old_date", F.lit(None).cast("date"))
-                    .withColumn("old_compound", F.lit(None).cast("double")))
+            found = found.join(stored.select("ukey", old), "ukey", "left").where("old is null or article_id < old.article_id")
         if self._lookups is None:
             self._lookups = prepare_lookups(self.lexicon, self.modifiers)
-        scored = score_headlines(cand.select("ukey", "title"), ["ukey"], self.lexicon, self.modifiers,
-                                 lookups=self._lookups)
-        out = cand.join(scored, "ukey").drop("title")
-        self.store.write(out, path)
-
-    def _apply_articles(self, changes: DataFrame) -> None:
-        """Replace each changed url's counted article; re-applying gives the same partitions."""
-        new = changes.select("ukey", "article_id", "series_id", "date", "compound", "bucket")
-        if self.store.exists(self.articles):
-            buckets = F.broadcast(changes.select("bucket").distinct())
-            keep = (self.store.read(self.articles).join(buckets, "bucket")
-                    .join(new.select("ukey"), "ukey", "left_anti"))
-            new = keep.select(*new.columns).unionByName(new)
-        out = materialize(new.repartition("bucket"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(self.store.path(self.articles)))
+        scored = score_headlines(found.select("ukey", "title"), ["ukey"], self.lexicon, self.modifiers, lookups=self._lookups)
+        return found.join(scored, "ukey").drop("title")
 
-    def _apply_days(self, changes: DataFrame, batch_id: int, months: list[str]) -> None:
-        """Add the batch's score deltas to its months, once per month."""
-        plus = changes.select("series_id", "date", F.col("compound").cast(SUM_TYPE).alias("d_total"),
-                              F.lit(1).alias("d_n"))
-        minus = changes.where(F.col("old_id").isNotNull()).select(
-            F.col("old_series").alias("series_id"), F.col("old_date").alias("date"),
-            (-F.col("old_compound").cast(SUM_TYPE)).alias("d_total"), F.lit(-1).alias("d_n"))
-        delta = (plus.unionByName(minus).groupBy("series_id", "date")
-                 .agg(F.sum("d_total").alias("d_total"), F.sum("d_n").alias("d_n"))
-                 .withColumn("month", F.date_format("date", "yyyy-MM")))
-        if self.store.exists(self.table):
-            cur = self.store.read(self.table).where(F.col("month").isin(months))
-            done = cur.groupBy("month").agg(F.max("batch_id").alias("__last")).where(F.col("__last") >= batch_id)
-            delta = delta.join(F.broadcast(done.select("month")), "month", "left_anti")
-            cur = cur.join(F.broadcast(done.select("month")), "month", "left_anti").drop("batch_id")
-        else:
-            cur = self.spark.createDataFrame([], f"series_id string, date date, total {SUM_TYPE}, articles int, "
-                                                 "month string")
-        touched = F.broadcast(delta.select("month").distinct())
-        cur = cur.join(touched, "month", "left_semi")
-        both = cur.join(delta, ["series_id", "date", "month"], "full")
-        zero = F.lit(0).cast(SUM_TYPE)
-        out = both.select(
-            "series_id", "date",
-            (F.coalesce(F.col("total"), zero) + F.coalesce(F.col("d_total"), zero)).cast(SUM_TYPE).alias("total"),
-            (F.coalesce(F.col("articles"), F.lit(0)) + F.coalesce(F.col("d_n"), F.lit(0))).cast("int").alias("articles"),
-            "month", F.lit(batch_id).alias("batch_id"))
-        out = materialize(out.repartition("month"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
-         .parquet(self.store.path(self.table)))
+    def _changed_days(self, changes: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """New totals of the days that gained or lost an article."""
+        total = F.col("compound").cast(SUM_TYPE)
+        gained = changes.select("series_id", "date", total.alias("total"), F.lit(1).cast("long").alias("articles"))
+        lost = (changes.where("old is not null").select("old.*")
+                .select("series_id", "date", (-total).alias("total"), F.lit(-1).cast("long").alias("articles")))
+        parts = gained.unionByName(lost)
+        if stored is not None:
+            touched = parts.select("series_id", "date").distinct()
+            parts = parts.unionByName(stored.join(touched, ["series_id", "date"], "left_semi"))
+        return parts.groupBy("series_id", "date").agg(F.sum("total").cast(SUM_TYPE).alias("total"), F.sum("articles").alias("articles"))
