@@ -212,3 +212,14 @@ def evaluation_report(scored: DataFrame, by: Sequence[str] = ("model_id",), labe
     for c in ("precision", "recall", "f1", "accuracy"):
         out = out.withColumn(c, F.when(both, F.col(c)))
     return out
+
+
+def calibration(scored: DataFrame, by: Sequence[str] = ("model_id",), label: str = "label", score: str = "score",
+                bands: int = 10) -> DataFrame:
+    """Mean score and share of positives per group and equally wide band of scores; the last band includes 1.
+
+    Scores outside 0 to 1 are no probabilities and are left out.
+    """
+    band = sum((F.col(score) >= b / bands).cast("int") for b in range(1, bands)) + F.lit(0)
+    return (scored.where(F.col(score).between(0, 1)).groupBy(*by, band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg(score).alias("mean_score"), F.avg(F.col(label).cast("double")).alias("shock_rate")))

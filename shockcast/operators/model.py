@@ -14,6 +14,7 @@ import itertools
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -88,37 +89,57 @@ def predict_proba(model: GBTClassificationModel, rows: DataFrame, features: Sequ
                                                                           "prediction", "label")
 
 
+def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    """The model made of the first ``n`` trees: what a fit with the same settings and ``n`` trees gives."""
+    java, gateway = model._java_obj, SparkContext._gateway
+    ml = gateway.jvm.org.apache.spark.ml
+    trees, weights = gateway.new_array(ml.regression.DecisionTreeRegressionModel, n), gateway.new_array(gateway.jvm.double, n)
+    for i in range(n):
+        trees[i], weights[i] = java.trees()[i], java.treeWeights()[i]
+    return GBTClassificationModel(ml.classification.GBTClassificationModel(java.uid(), trees, weights, java.numFeatures(), 2))
+
+
 def grid_search(train_rows: DataFrame, test_rows: DataFrame, features: Sequence[str], grid: Sequence[dict],
                 label: str = "target", seed: int = 42, parallelism: int = 2):
-    """Fit every trial on the training rows and score its exact holdout AUC.
+    """Score every trial's exact holdout AUC after fitting it on the training rows.
 
-    Returns ``(results, models)`` where ``results`` has ``trial, auc, best``
-    (best: the highest AUC, the earliest trial among equals) and ``models``
-    maps trial numbers to fitted models.
+    Trials that differ only in their number of trees share the longest fit. Returns ``(results, model)``:
+    ``results`` has ``trial, auc, best`` and the settings of each trial (best: the highest AUC, the earliest trial
+    among equals), and ``model`` is the best trial's; no other model is kept.
     """
     spark = train_rows.sparkSession
     w = positive_weight(train_rows, label)
     train_prep = _prepare(train_rows, features, label, w).select("features", "label", "weight").cache()
     test_prep = test_rows.cache()
-
-    def run(params):
-        model = classifier(params, seed).fit(train_prep)
-        scored = predict_proba(model, test_prep, features, label).select(
-            F.lit(params["trial"]).alias("trial"), F.col(label).alias("label"), F.col("probability").alias("score"))
-        auc = metrics.roc_auc(scored, ["trial"]).first()["auc"]
-        return params["trial"], auc, model
-
+    shared: dict[tuple, list[dict]] = {}
+    for params in grid:
+        shared.setdefault(tuple(v for k, v in params.items() if k not in ("trial", "trees")), []).append(params)
+
+    def run(trials: list[dict]) -> list[tuple]:
+        longest = max(trials, key=lambda t: t["trees"])
+        whole = classifier(longest, seed).fit(train_prep)
+        out = []
+        for params in trials:
+            model = whole if params is longest else first_trees(whole, min(params["trees"], whole.getNumTrees))
+            scored = predict_proba(model, test_prep, features, label).select(
+                F.lit(params["trial"]).alias("trial"), F.col(label).alias("label"), F.col("probability").alias("score"))
+            out.append((params["trial"], metrics.roc_auc(scored, ["trial"]).first()["auc"], model))
+        return out
+
+    aucs, best = {}, None
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            outcomes = list(pool.map(run, grid))
+            for outcome in pool.map(run, shared.values()):
+                for trial, auc, model in outcome:
+                    aucs[trial] = auc
+                    if auc is not None and (best is None or (auc, -trial) > (best[1], -best[0])):
+                        best = trial, auc, model
     finally:
         train_prep.unpersist()
-    outcomes.sort(key=lambda t: t[0])
-    ranked = [o for o in outcomes if o[1] is not None]
-    best_trial = max(ranked, key=lambda t: (t[1], -t[0]))[0] if ranked else None
-    results = spark.createDataFrame([(t, a, t == best_trial) for t, a, _ in outcomes],
-                                    "trial int, auc double, best boolean")
-    return results, {t: m for t, _, m in outcomes}
+        test_prep.unpersist()
+    scores = spark.createDataFrame([(t, a, best is not None and t == best[0]) for t, a in sorted(aucs.items())],
+                                   "trial int, auc double, best boolean")
+    return scores.join(grid_frame(spark, grid), "trial"), best and best[2]
 
 
 def feature_importance(model: GBTClassificationModel, features: Sequence[str], spark: SparkSession) -> DataFrame:

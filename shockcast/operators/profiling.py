@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shockcast.operators.indicators import DOUBLE_FEATURE_COLUMNS, KEY, ORDER, series_window
 
@@ -149,3 +151,35 @@ def pooled_split(df: DataFrame, train: float = 0.8, order: str = ORDER, out: str
              .select(order, F.when(F.col("cum") <= F.floor(F.col("total") * F.lit(train)), "train")
                      .otherwise("test").alias(out)))
     return df.join(marks, order)
+
+
+def numeric_columns(df: DataFrame, without: Sequence[str] = ("target",)) -> list[str]:
+    """Columns of a numeric type, so a new one joins in by itself."""
+    return [f.name for f in df.schema if isinstance(f.dataType, NumericType) and f.name not in without]
+
+
+def drift(df: DataFrame, columns: Sequence[str], by: str = KEY, split: str = "split") -> DataFrame:
+    """Count, mean and sample deviation of each column over a group's train rows and over its test rows."""
+    periods = ("train", "test")
+    inside = {p: F.col(split) == p for p in periods}
+    stats = [f(F.when(inside[p], F.col(c))).alias(f"{c}_{p}_{name}") for c in columns for p in periods
+             for name, f in (("mean", F.avg), ("std", F.stddev_samp))]
+    wide = df.groupBy(by).agg(*[F.count_if(inside[p]).alias(f"{p}_rows") for p in periods], *stats)
+    rows = F.array(*[F.struct(F.lit(c).alias("feature"), *[x for p in periods for x in (
+        F.col(f"{p}_rows"), F.col(f"{c}_{p}_mean").alias(f"{p}_mean"), F.col(f"{c}_{p}_std").alias(f"{p}_std"))]) for c in columns])
+    return wide.select(by, F.inline(rows))
+
+
+def correlations(df: DataFrame, columns: Sequence[str], by: str = KEY) -> DataFrame:
+    """Pearson correlation of each pair of columns per group; null where a column has a single value."""
+    pairs = list(combinations(sorted(columns), 2))
+    wide = df.groupBy(by).agg(F.count(F.lit(1)).alias("rows"), *[(F.min(c) < F.max(c)).alias(f"{c}_varies") for c in columns],
+                              *[F.stddev_pop(c).alias(f"{c}_std") for c in columns], *[F.covar_pop(a, b).alias(f"{a}:{b}") for a, b in pairs])
+
+    def value(a: str, b: str) -> Column:
+        ratio = F.try_divide(F.try_divide(F.col(f"{a}:{b}"), F.col(f"{a}_std")), F.col(f"{b}_std"))
+        return F.when(F.col(f"{a}_varies") & F.col(f"{b}_varies") & ratio.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
+
+    rows = F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col("rows"), value(a, b).alias("correlation"))
+                     for a, b in pairs])
+    return wide.select(by, F.inline(rows))

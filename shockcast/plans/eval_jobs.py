@@ -84,6 +84,12 @@ SELECT a.model_id, a.positives, a.negatives, a.auc, 2 * a.auc - 1 AS gini, r.thr
 FROM auc a LEFT JOIN rates r ON a.model_id = r.model_id
 """
 
+SCORE_CALIBRATION_SQL = SCORED_CTE + """
+SELECT model_id, CAST(least(floor(score * 10 + 1e-12), 9) AS INTEGER) AS band, count(*) AS rows, avg(score) AS mean_score,
+       avg(label) AS shock_rate
+FROM s WHERE score BETWEEN 0 AND 1 GROUP BY 1, 2
+"""
+
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.roc_points(m.scored_rows(Inputs(spark, data_dir).model_scores))
@@ -118,3 +124,8 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One holdout report row per model trial."""
     return m.evaluation_report(m.scored_rows(Inputs(spark, data_dir).model_scores))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often shocks came against how likely they were said to be, per model trial and tenth of the scores."""
+    return m.calibration(m.scored_rows(Inputs(spark, data_dir).model_scores))

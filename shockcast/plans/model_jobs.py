@@ -22,13 +22,6 @@ from shockcast.sources.schemas import PANEL
 CLASSIFIER_FEATURES = ["close", "log_return", "log_return_10", "vol_30", "sma_7", "sma_21",
                        "boll_upper", "boll_lower", "rsi_14", "sentiment"]
 
-# A small grid for interactive runs: the full grid of the original job
-# (243 trials of 200 to 800 trees) is the library default of ``param_grid``
-# and takes hours of fitting even on small tables.
-QUICK_GRID_AXES = {"trees": (10,), "depth": (4, 6), "rate": (0.05,), "row_share": (0.8,),
-                   "col_share": (0.7, 0.9)}
-
-
 def split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = materialize(prof.pooled_split(feature_rows(spark, data_dir)))
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
@@ -59,11 +52,13 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_search(spark: SparkSession, data_dir: str, grid=None) -> DataFrame:
-    """Holdout AUC of every grid trial and the best one (earliest among equals)."""
+    """Holdout AUC of every grid trial and the best one (earliest among equals).
+
+    The whole grid has 243 trials of up to 800 trees; pass a ``grid`` to search fewer.
+    """
     train, test = split_rows(spark, data_dir)
-    grid = grid if grid is not None else mdl.param_grid(**QUICK_GRID_AXES)
-    results, _ = mdl.grid_search(train, test, CLASSIFIER_FEATURES, grid)
-    return results
+    results, _ = mdl.grid_search(train, test, CLASSIFIER_FEATURES, grid or mdl.param_grid())
+    return results.select("trial", "auc", "best")
 
 
 def modelling_features(k: int) -> list[str]:
@@ -91,10 +86,9 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, grid=None) -> DataFra
     rows = materialize(prof.pooled_split(wide.where(F.col("target").isNotNull())))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
-    grid = grid if grid is not None else mdl.param_grid(**QUICK_GRID_AXES)
-    results, models = mdl.grid_search(train, test, feats, grid)
+    results, model = mdl.grid_search(train, test, feats, grid or mdl.param_grid())
     best = results.where("best").first()
-    scored = mdl.predict_proba(models[best["trial"]], test, feats).select(
+    scored = mdl.predict_proba(model, test, feats).select(
         F.lit("best").alias("model"), F.col("target").alias("label"), F.col("probability").alias("score"))
     report = metrics.evaluation_report(scored, ["model"])
     counts = rows.agg(F.count_if(F.col("split") == "train").alias("train_rows"),

@@ -115,6 +115,26 @@ def kmeans_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("series_id", "date", "cluster")
 
 
+def regime_shock_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shock rate of each series within each regime, to see whether regimes tell calm from volatile periods."""
+    rows, _, _ = with_regimes(scaled_rows(spark, data_dir))
+    shocks = F.count_if(F.col("target") == 1)
+    return rows.groupBy("series_id", "cluster").agg(F.count(F.lit(1)).alias("rows"), shocks.alias("shocks"),
+                                                    (shocks / F.count(F.lit(1))).alias("shock_rate"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's mean and deviation before and after the pooled split date, per series."""
+    rows = feature_rows(spark, data_dir)
+    return prof.drift(prof.pooled_split(rows), prof.numeric_columns(rows))
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every pair of features per series, to see which repeat each other."""
+    rows = feature_rows(spark, data_dir)
+    return prof.correlations(rows, prof.numeric_columns(rows))
+
+
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series the first 80% of rows train, the rest test."""
     return prof.with_row_split(feature_rows(spark, data_dir).select("series_id", "date")).select(

@@ -41,11 +41,21 @@ def test_planted_signal(spark, planted):
 def test_grid_search_marks_the_best(planted):
     train, test = planted
     grid = mdl.param_grid(trees=(3,), depth=(2, 3), rate=(0.1,), row_share=(1.0,), col_share=(1.0,))
-    results, models = mdl.grid_search(train, test, FEATURES, grid)
+    results, model = mdl.grid_search(train, test, FEATURES, grid)
     rows = results.orderBy("trial").collect()
     assert [r.trial for r in rows] == [1, 2] and sum(r.best for r in rows) == 1
     best = max(rows, key=lambda r: (r.auc, -r.trial))
-    assert best.best and set(models) == {1, 2}
+    assert best.best and best.depth == grid[best.trial - 1]["depth"] and model.getNumTrees == 3
+
+
+def test_trials_share_a_fit(planted):
+    """A trial's AUC is the same whether its trees are the first of a longer fit or fitted alone."""
+    train, test = planted
+    axes = dict(depth=(3,), rate=(0.1,), row_share=(0.8,), col_share=(0.7,))
+    together, _ = mdl.grid_search(train, test, FEATURES, mdl.param_grid(trees=(2, 5), **axes))
+    alone, _ = mdl.grid_search(train, test, FEATURES, mdl.param_grid(trees=(2,), **axes))
+    assert together.where("trial = 1").first().auc == alone.first().auc
+    assert together.where("trial = 2").first().auc != alone.first().auc
 
 
 def test_full_grid_shape():
