@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shockcast.llm.piece_encoder import encoder
+from shockcast.llm.staging import sampled
 
 #: A shard ends at either bound.
 SHARD_DOCS, SHARD_BYTES = 4096, 4 << 20
@@ -42,11 +43,10 @@ def unpack_ids(packed: bytes, wide: bool) -> bytes:
 
 def train_dictionary(docs: DataFrame, tokenizer: str, spaces: bool) -> bytes:
     """A zstandard dictionary for serialized ids, from a bounded sample of ``docs``."""
-    sample = (docs.where("length(text) > 0").select(F.xxhash64("doc_id").alias("at"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-              .orderBy("at", "text").limit(SAMPLE_DOCS).collect())
+    sample = sampled(docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")), SAMPLE_DOCS, "doc_id").collect()
     words = encoder(tokenizer, spaces)
     wide = words.tokenizer.get_vocab_size() > 1 << 16
-    samples = [pack_ids(words.encode(row.text), wide) for row in sample]
+    samples = sorted(pack_ids(words.encode(row.text), wide) for row in sample if row.text)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too few texts to learn from: they serve as they are

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shockcast.llm.staging import stored
+from shockcast.llm.staging import sampled, stored
 
 NEAREST = 20
 #: The centres are learned from so many different vectors at most.
@@ -81,7 +81,7 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 def learn_index(distinct: DataFrame, n: int, longest: float) -> Index:
     """k-means centres on a bounded sample, and a random rotation."""
-    sample = rows_of(pa.array([bytes(r[0]) for r in distinct.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS).collect()]))
+    sample = rows_of(pa.array([bytes(r[0]) for r in sampled(distinct.select("vector"), SAMPLE_ROWS, "vector").collect()]))
     rng = np.random.default_rng(17)
     lists = int(np.clip(n // LIST_ROWS, 1, min(MOST_LISTS, len(sample))))
     index = Index(np.zeros(0), np.linalg.qr(rng.normal(size=(sample.shape[1] + 1,) * 2))[0], longest * (1 + 1e-9))

@@ -1,3 +1,4 @@
+import functools
 import os
 import random
 import tempfile
@@ -15,10 +16,15 @@ ROWS = [(5, "Hello  world\n\n it's 10 o'clock"), (2, None), (3, ""), (9, "é" *
         (1, "Tabs\tand\x0bmore \x1c\x85 end <|endoftext|> ")]
 
 
+@functools.cache
+def tokenizer(name):
+    loaded = Tokenizer.from_file(tokenizer_path(name))
+    loaded.encode_special_tokens = True
+    return loaded
+
+
 def whole(name, text, end_id=2):
-    tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
+    return [*tokenizer(name).encode(text or "", add_special_tokens=False).ids, end_id]
 
 
 def crc(ids):
