@@ -26,6 +26,8 @@ BANDS, BAND_VALUES, VALUES = 25, 5, 128
 STEPS, TOLERANCE = (16, 32, 64, 128), 1e-5
 #: A group of candidates is compared in blocks of at most about so many texts and words.
 BLOCK_TEXTS, BLOCK_WORDS = 2048, 1 << 20
+#: Bits of the filter that keeps texts without candidates out of the shuffle (8 MB), and bits per row of it.
+FILTER_BITS, FILTER_ROW_BITS = 1 << 26, 1 << 15
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -125,6 +127,23 @@ def compare(ids: np.ndarray, weights: np.ndarray, side: np.ndarray, values: np.n
     return links, ids[[top(i) for i in range(n)]]
 
 
+def probably_in(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is a text_id of ``members``, and a few others.
+
+    The ids set bits of a bitmap of fixed size, which every task can hold however many ids there are.
+    """
+    def row_and_bit(column: str) -> tuple[F.Column, F.Column]:
+        at = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+        return F.floor(at / FILTER_ROW_BITS), at % FILTER_ROW_BITS
+
+    row, bit = row_and_bit("text_id")
+    bitmap = members.select(row.alias("row"), bit.alias("bit")).groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    row, bit = row_and_bit("doc_id")
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return docs.join(F.broadcast(bitmap), (F.col("row") == row) & is_set, "left_semi")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, class_id, n_links.
 
@@ -162,7 +181,7 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
                     names=[*columns, "minhash", "runs"])
 
     # a copy's text would do as well, so one row of an id is enough
-    kept = (docs.join(members, F.col("doc_id") == F.col("text_id")).where("text is not null")
+    kept = (probably_in(docs.where("text is not null"), members).join(members, F.col("doc_id") == F.col("text_id"))
             .mapInArrow(runs, "text_id long, copies long, component long, blocks int, block int, minhash binary, runs binary"))
     pairs = (kept.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("blocks", "other"))
