@@ -81,6 +81,50 @@ def macro_bounds(macro: DataFrame) -> DataFrame:
                  F.count_distinct("date").alias("days")))
 
 
+def known_versions(macro: DataFrame, until) -> DataFrame:
+    """What was known of each observation and when: ``indicator, obs_local, value`` from day ``start`` to before ``end``.
+
+    A day knows the rows released by its end in UTC, the latest one first and the larger value among equals.
+    """
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("released_at") / 86_400_000_000).cast("int"))
+    by_day = (with_local_time(macro).withColumn("start", utc_day)
+              .where(F.col("obs_local").isNotNull() & is_finite("value") & (F.col("start") <= F.lit(until)))
+              .groupBy("indicator", "obs_local", "start")
+              .agg(F.max(F.struct("released_at", "value"))["value"].alias("value")))
+    later = F.lead("start").over(Window.partitionBy("indicator", "obs_local").orderBy("start"))
+    return by_day.withColumn("end", F.coalesce(later, F.date_add(F.lit(until), 1)))
+
+
+def growth_versions(versions: DataFrame) -> DataFrame:
+    """Year-on-year growth in percent for as long as both of its observations keep their values."""
+    earlier = versions.select("indicator", (F.col("obs_local") + F.expr("INTERVAL 12 MONTHS")).alias("obs_local"),
+                              F.col("value").alias("base"), F.col("start").alias("base_start"), F.col("end").alias("base_end"))
+    return (versions.join(earlier.where("base <> 0"), ["indicator", "obs_local"])
+            .select("indicator", "obs_local", (100.0 * (F.col("value") / F.col("base") - 1.0)).alias("value"),
+                    F.greatest("start", "base_start").alias("start"), F.least("end", "base_end").alias("end"))
+            .where("start < end"))
+
+
+def as_published(macro: DataFrame, until) -> DataFrame:
+    """Policy rates and CPI growth as known on each day up to ``until``: ``indicator, date, observed, value``.
+
+    The latest observation known on a day counts. One that a later observation has replaced for good ends there,
+    so a series is spread over its days about once, not once for each observation.
+    """
+    versions = known_versions(macro, until)
+    values = (versions.where(F.col("indicator").startswith(POLICY_PREFIX))
+              .unionByName(growth_versions(versions.where(F.col("indicator").startswith(CPI_PREFIX)))))
+    lasting = F.when(F.col("end") > F.lit(until), F.col("start"))
+    per_observation = values.groupBy("indicator", "obs_local").agg(F.min(lasting).alias("lasting"))
+    newer = Window.partitionBy("indicator").orderBy(F.col("obs_local").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    replaced = per_observation.select("indicator", "obs_local", F.min("lasting").over(newer).alias("replaced"))
+    days = (values.join(replaced, ["indicator", "obs_local"])
+            .withColumn("end", F.least("end", "replaced")).where("start < end")
+            .withColumn("date", F.explode(F.sequence("start", F.date_sub("end", 1)))))
+    return (days.groupBy("indicator", "date").agg(F.max(F.struct("obs_local", "value")).alias("newest"))
+            .select("indicator", "date", F.to_date("newest.obs_local").alias("observed"), F.col("newest.value").alias("value")))
+
+
 def align(daily: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Side-by-side columns for the named indicators on the union of their dates."""
     names = list(columns)

@@ -85,6 +85,33 @@ SELECT indicator, CAST(unnest(generate_series(date, coalesce(nxt - 1, greatest(d
 FROM spans, e
 """
 
+MACRO_AS_PUBLISHED_SQL = """
+WITH last AS (SELECT max(date) AS until FROM fx_rates WHERE rate IS NOT NULL AND isfinite(rate) AND rate > 0)
+, obs AS (
+  SELECT indicator, value, released_at, DATE '1970-01-01' + CAST(floor(epoch_us(released_at) / 86400000000) AS INT) AS released,
+    CASE WHEN regexp_matches(obs_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$')
+         THEN try_strptime(substr(obs_time, 1, 19), '%Y-%m-%dT%H:%M:%S') END AS obs_local
+  FROM macro_obs WHERE isfinite(value)
+), days AS (
+  SELECT indicator, CAST(unnest(generate_series(min(released), any_value(until), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM obs, last GROUP BY indicator
+), rates AS (
+  SELECT d.indicator, d.date, max(struct_pack(o := obs_local, r := released_at, v := value)) AS x
+  FROM days d JOIN obs USING (indicator)
+  WHERE released <= d.date AND obs_local IS NOT NULL AND starts_with(indicator, 'POLICY.') GROUP BY ALL
+), cpi AS (
+  SELECT d.indicator, d.date, obs_local, max(struct_pack(r := released_at, v := value)).v AS v
+  FROM days d JOIN obs USING (indicator)
+  WHERE released <= d.date AND obs_local IS NOT NULL AND starts_with(indicator, 'CPI.') GROUP BY ALL
+), growth AS (
+  SELECT a.indicator, a.date, max(struct_pack(o := a.obs_local, v := 100.0 * (a.v / b.v - 1.0))) AS x
+  FROM cpi a JOIN cpi b ON a.indicator = b.indicator AND a.date = b.date AND a.obs_local = b.obs_local + INTERVAL 12 MONTH
+  WHERE b.v <> 0 GROUP BY ALL
+)
+SELECT indicator, date, CAST(x.o AS DATE) AS observed, x.v AS value FROM rates
+UNION ALL SELECT indicator, date, CAST(x.o AS DATE), x.v FROM growth
+"""
+
 EXTEND_MACRO_CALENDAR_SQL = _OBS_CTE.replace("WITH parsed AS (", "WITH " + PRICES_CTE.split("WITH ", 1)[1] + """,
 parsed AS (""", 1) + """
 , b AS (SELECT min(date) AS f, max(date) AS l FROM aligned)
@@ -195,6 +222,11 @@ def macro_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_macro(spark, data_dir)
 
 
+def macro_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily policy rates and CPI growth as they were known on each day, so that backtests don't look ahead."""
+    return mac.as_published(Inputs(spark, data_dir).macro_obs, last_valid_rate_date(spark, data_dir))
+
+
 def merge_and_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' price features with its currencies' daily macro values, forward filled."""
     feats = features(spark, data_dir)

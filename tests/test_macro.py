@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from shockcast.operators.macro import merge_macro
+from shockcast.operators.macro import as_published, merge_macro
 from shockcast.operators.timeseries import carry_daily
 
 FRI, SAT, MON = dt.date(2024, 1, 5), dt.date(2024, 1, 6), dt.date(2024, 1, 8)
@@ -30,3 +30,17 @@ def test_carry_daily(spark):
     obs = spark.createDataFrame([("X", FRI, 1.0), ("X", MON, 2.0)], "indicator string, date date, value double")
     got = [(r.date, r.value) for r in carry_daily(obs).orderBy("date").collect()]
     assert got == [(FRI, 1.0), (SAT, 1.0), (dt.date(2024, 1, 7), 1.0), (MON, 2.0)]
+
+
+def test_a_day_knows_only_what_was_published(spark):
+    day = lambda d: dt.datetime(2024, 1, d, 12, tzinfo=dt.timezone.utc)
+    rows = [("CPI.EUR", "2022-12-01T00:00:00Z", 100.0, day(1)), ("CPI.EUR", "2023-12-01T00:00:00Z", 110.0, day(2)),
+            ("CPI.EUR", "2022-11-01T00:00:00Z", 100.0, day(1)), ("CPI.EUR", "2023-11-01T00:00:00Z", 105.0, day(1)),
+            ("CPI.EUR", "2022-12-01T00:00:00Z", 0.0, day(4)),  # the revision leaves December without a growth
+            ("POLICY.EUR", "2024-01-03T09:00:00Z", 3.0, day(3)), ("POLICY.EUR", "2024-01-01T09:00:00Z", 2.0, day(4)),
+            ("POLICY.EUR", "2024-01-03T09:00:00Z", 3.5, day(5)), ("POLICY.EUR", "2024-01-04T09:00:00Z", 9.0, day(6))]
+    macro = spark.createDataFrame(rows, "indicator string, obs_time string, value double, released_at timestamp")
+    got = as_published(macro, dt.date(2024, 1, 5)).orderBy("indicator", "date").collect()
+    assert [(r.indicator[:3], r.date.day, r.observed.month, round(r.value, 6)) for r in got] == [
+        ("CPI", 1, 11, 5.0), ("CPI", 2, 12, 10.0), ("CPI", 3, 12, 10.0), ("CPI", 4, 11, 5.0), ("CPI", 5, 11, 5.0),
+        ("POL", 3, 1, 3.0), ("POL", 4, 1, 3.0), ("POL", 5, 1, 3.5)]

@@ -18,7 +18,7 @@ JOBS = [
     (ingest_jobs, ["ingest_rates", "upsert_rates", "ingest_articles", "ingest_macro"]),
     (news_jobs, ["parse_seen_date", "search_articles", "date_chunks", "capped_article_search", "sentiment_coverage"]),
     (macro_jobs, ["strip_timezone", "macro_end_of_period", "macro_growth_yoy", "macro_resample_daily",
-                  "macro_align", "extend_macro_calendar", "macro_bounds", "macro_daily_features",
+                  "macro_align", "extend_macro_calendar", "macro_bounds", "macro_daily_features", "macro_as_published",
                   "merge_and_fill"]),
     (panel_jobs, ["price_panel_long", "store_panel", "load_panel"]),
 ]
