@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shockcast.llm.staging import sampled
 from shockcast.llm.word_hashes import mix, slices, words
 
 #: Labelled documents to learn from, at most; taken by a hash of their id.
@@ -153,9 +154,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS)
 
     Labels that are null or of unknown documents are left out. Only the text is looked at.
     """
-    picked = (labels.where("quality in (0, 1) and doc_id is not null")
-              .select(F.col("doc_id").alias("labelled"), F.col("quality").cast("double").alias("y"))
-              .orderBy(F.xxhash64("labelled"), "y").limit(rows))
+    usable = (labels.where("quality in (0, 1) and doc_id is not null")
+              .select(F.col("doc_id").alias("labelled"), F.col("quality").cast("double").alias("y")))
+    picked = sampled(usable, rows, "labelled", "y")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
