@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,32 +55,29 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return agg.selectExpr(f"stack({len(columns)}, {stack}) as (column, nulls)", "__rows as rows")
 
 
-def long_values(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (KEY, ORDER),
-                name: str = "column", value: str = "x") -> DataFrame:
-    """Unpivot numeric columns to ``keys, column, x`` (nulls kept)."""
-    return df.select(*keys, *[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
-        list(keys), list(columns), name, value)
+def per_column(df: DataFrame, columns: Sequence[str], by: Sequence[str], stats: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """One row per group and column with ``stats`` of its values.
+
+    The wide rows are aggregated as they are, so a partitioning by group serves again; only results are unpivoted.
+    """
+    wide = df.groupBy(*by).agg(*[stat(F.col(c).cast("double")).alias(f"{c}:{name}") for c in columns for name, stat in stats.items()])
+    return wide.select(*by, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), *[F.col(f"`{c}:{name}`").alias(name) for name in stats]) for c in columns])))
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str] = tuple(DOUBLE_FEATURE_COLUMNS),
                      by: Sequence[str] = (KEY,)) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per group and column."""
-    long = long_values(df, columns, keys=by)
-    x = F.col("x")
-    stats = (long.groupBy(*by, "column")
-             .agg(F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-                  F.min(x).alias("min"), F.percentile(x, [0.25, 0.5, 0.75]).alias("q"),
-                  F.max(x).alias("max")))
-    return stats.select(*by, "column", "count", "mean", "std", "min",
-                        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
+    found = per_column(df, columns, by, {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min,
+                                         "q": lambda x: F.percentile(x, [0.25, 0.5, 0.75]), "max": F.max})
+    return found.select(*by, "column", "count", "mean", "std", "min", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
                         F.col("q")[2].alias("p75"), "max")
 
 
 def column_medians(df: DataFrame, columns: Sequence[str] = tuple(DOUBLE_FEATURE_COLUMNS),
                    by: Sequence[str] = (KEY,)) -> DataFrame:
     """Exact median (mean of the two middle values for an even count) per group and column."""
-    long = long_values(df, columns, keys=by)
-    return long.groupBy(*by, "column").agg(F.median("x").alias("median"))
+    return per_column(df, columns, by, {"median": F.median})
 
 
 def impute_median(df: DataFrame, columns: Sequence[str] = tuple(DOUBLE_FEATURE_COLUMNS),

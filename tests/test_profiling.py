@@ -7,7 +7,7 @@ import pytest
 
 from shockcast.operators import news, prices
 from shockcast.operators import profiling as prof
-from shockcast.plans import news_jobs, panel_jobs
+from shockcast.plans import news_jobs, panel_jobs, price_jobs
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +78,23 @@ def test_scan_of_an_unlisted_series(spark):
     rates = spark.createDataFrame([("X", dt.date(2024, 1, 1), 2.0, dt.datetime(2024, 1, 2))], "series_id string, date date, rate double, loaded_at timestamp")
     none = spark.createDataFrame([], "series_id string, invert boolean, start_date date")
     assert [r.close for r in prices.scan_series(rates, none, ["X"]).collect()] == [2.0]
+
+
+def test_approximate_quartiles_are_close(spark):
+    """On few rows the sketch is exact: each quartile is a value at that rank."""
+    values = spark.createDataFrame([("A", float(i)) for i in range(1, 101)] + [("A", None), ("B", 5.0)], "series_id string, log_return double")
+    got = {r.series_id: tuple(r)[1:] for r in prof.approx_quartiles(values).collect()}
+    assert got == {"A": (100, 25.0, 50.0, 75.0), "B": (1, 5.0, 5.0, 5.0)}
+
+
+def test_component_summary_stops_past_nine_tenths(spark, sf001):
+    shares = panel_jobs.pca_summary(spark, sf001).toPandas().to_numpy()[:, -2:].astype(float)
+    assert np.allclose(np.cumsum(shares[:, 0]), shares[:, 1]) and (np.diff(shares[:, 0]) <= 1e-12).all()
+    assert shares[-1, 1] > 0.9 and (len(shares) == 1 or shares[-2, 1] <= 0.9)
+
+
+def test_column_statistics_shuffle_once(spark, sf001):
+    """Statistics follow the price features on the partitioning that these have."""
+    features = price_jobs.features(spark, sf001)
+    count = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert count(prof.describe_columns(features)) == count(prof.column_medians(features)) == count(features)
