@@ -2,7 +2,7 @@ import random
 from collections import Counter
 
 from shockcast.llm import shingle_join
-from shockcast.llm.shingle_join import keep_one_of_each, near_duplicates
+from shockcast.llm.shingle_join import keep_one_of_each, near_duplicates, probably_in
 
 
 def runs(text):
@@ -47,3 +47,9 @@ def test_one_of_each_class_stays(docs):
     kept = [r.doc_id for r in keep_one_of_each(docs(rows())).collect()]
     assert sorted(kept, key=str) == sorted([None, *{c for _, c, _ in by_hand(rows()[:-2])}, 902], key=str)
     assert near_duplicates(docs([])).count() == 0
+
+
+def test_filter_keeps_every_member_and_few_others(spark, docs):
+    members = spark.range(0, 3000, 3).withColumnRenamed("id", "text_id")
+    kept = {r.doc_id for r in probably_in(docs([(i, "a") for i in range(3000)]), members).collect()}
+    assert kept >= set(range(0, 3000, 3)) and len(kept) < 1010
