@@ -98,3 +98,12 @@ def test_column_statistics_shuffle_once(spark, sf001):
     features = price_jobs.features(spark, sf001)
     count = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
     assert count(prof.describe_columns(features)) == count(prof.column_medians(features)) == count(features)
+
+
+def test_wide_export_has_one_filled_row_per_date(spark, sf001):
+    """The exported files read back with every column, and no value is missing once a series has had one."""
+    table = panel_jobs.export_wide_csv(spark, sf001).toPandas().sort_values(["series_id", "date"])
+    assert len(table) and not table.duplicated(["series_id", "date"]).any()
+    assert {"close", "target", "sentiment", "cluster", "pc_1", "inflation_base", "rate_quote"} <= set(table.columns)
+    for _, own in table.groupby("series_id"):
+        assert own.close.notna().all() and (own.isna().astype(int).diff().iloc[1:] <= 0).all(axis=None)
