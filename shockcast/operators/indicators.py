@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 KEY = "series_id"
 ORDER = "date"
+# Price rows that a shock label looks ahead.
+LABEL_HORIZON = 10
 
 PRICE_FEATURE_COLUMNS = ["close", "log_return", "log_return_10", "vol_30", "target",
                          "sma_7", "sma_21", "boll_upper", "boll_lower", "rsi_14"]
@@ -114,7 +116,7 @@ def rsi(df: DataFrame, n: int = 14, col: str = "close", keep_parts: bool = False
     return out if keep_parts else out.drop("gain", "loss")
 
 
-def price_features(prices: DataFrame, *, horizon: int = 10, vol_window: int = 30,
+def price_features(prices: DataFrame, *, horizon: int = LABEL_HORIZON, vol_window: int = 30,
                    unknown: str = "zero", keep_forward: bool = False, carry=()) -> DataFrame:
     """Returns, volatility, shock label and chart indicators of each series.
 

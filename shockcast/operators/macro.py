@@ -160,6 +160,20 @@ def series_currencies(instruments: DataFrame) -> DataFrame:
     return instruments.select("series_id", F.inline(pairs))
 
 
+def attach_on_date(rows: DataFrame, daily_macro: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Each row with its two currencies' CPI growth and policy rate of that very date, null where there is none."""
+    known = daily_macro.withColumn("currency", F.substring_index("indicator", ".", -1))
+    per_currency = known.groupBy("currency", "date").agg(
+        F.max(F.when(F.col("indicator").startswith(CPI_PREFIX), F.col("value"))).alias("inflation"),
+        F.max(F.when(F.col("indicator").startswith(POLICY_PREFIX), F.col("value"))).alias("rate"))
+    out = rows.join(instruments.select("series_id", "base", "quote"), "series_id", "left")
+    for side in ("base", "quote"):
+        values = per_currency.select(F.col("currency").alias(side), "date", F.col("inflation").alias(f"inflation_{side}"),
+                                     F.col("rate").alias(f"rate_{side}"))
+        out = out.join(values, [side, "date"], "left")
+    return out.select(*rows.columns, *MACRO_COLUMNS)
+
+
 def merge_macro(rows: DataFrame, daily_macro: DataFrame, instruments: DataFrame,
                 value_cols: Sequence[str], fill_cols: Sequence[str] | None = None) -> DataFrame:
     """Union of each series' row dates and its macro dates from its first row, then forward fill.

@@ -150,6 +150,26 @@ def pooled_split(df: DataFrame, train: float = 0.8, order: str = ORDER, out: str
     return df.join(marks, order)
 
 
+def cut_off(df: DataFrame, share: float = 0.8, order: str = ORDER):
+    """Latest date up to which at most ``share`` of the rows fall; None if the first date already has more."""
+    split = pooled_split(df.select(order), share, order)
+    return split.where(F.col("split") == "train").agg(F.max(order)).first()[0]
+
+
+def fill_medians(df: DataFrame, known: DataFrame, columns: Sequence[str], by: str = KEY) -> tuple[DataFrame, list[str]]:
+    """Replace nulls by medians of the ``known`` rows, so that no other row's values enter.
+
+    A group without a value in a column takes the median over all groups, to within a ten-thousandth of the ranks.
+    Columns without any value are dropped; the others are returned as a list.
+    """
+    overall = known.agg(*[F.percentile_approx(c, 0.5).cast("double").alias(c) for c in columns]).first()
+    used = [c for c in columns if overall[c] is not None]
+    medians = known.groupBy(by).agg(*[F.median(c).alias(f"median_{c}") for c in used])
+    filled = df.join(medians, by, "left").select(
+        *[c for c in df.columns if c not in columns], *[F.coalesce(c, f"median_{c}", F.lit(overall[c])).alias(c) for c in used])
+    return filled, used
+
+
 def numeric_columns(df: DataFrame, without: Sequence[str] = ("target",)) -> list[str]:
     """Columns of a numeric type, so a new one joins in by itself."""
     return [f.name for f in df.schema if isinstance(f.dataType, NumericType) and f.name not in without]

@@ -132,10 +132,16 @@ def prices_with_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent.attach_sentiment(px.select("series_id", "date", "close"), daily)
 
 
-def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model-ready rows: price features with sentiment and no missing feature."""
+def feature_rows(spark: SparkSession, data_dir: str, outcome_dates: bool = False) -> DataFrame:
+    """Model-ready rows: price features with sentiment and no missing feature.
+
+    With ``outcome_dates`` each row also has ``outcome_date``, the date of the price that settles its label;
+    it is null while that price is still to come.
+    """
     px = prices(spark, data_dir)
-    feats = ind.price_features(px)
+    if outcome_dates:
+        px = px.withColumn("outcome_date", F.lead("date", ind.LABEL_HORIZON).over(ind.series_window()))
+    feats = ind.price_features(px, carry=["outcome_date"] if outcome_dates else [])
     daily = daily_sentiment_frame(spark, data_dir, px)
     rows = sent.attach_sentiment(feats, daily)
     return rows.dropna(how="any", subset=ind.PRICE_FEATURE_COLUMNS + ["sentiment"])

@@ -147,15 +147,14 @@ def pooled_temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
         "series_id", "date", "split")
 
 
-def wide_feature_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """The merged wide table of the feature job and its value columns.
+def wide_feature_table(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    """The merged wide table of the feature job and its value columns, from ``rows`` if they are scaled already.
 
     Kept rows gain component scores and a regime, then each series' macro
     inputs join on the union of dates from its first kept date, and every
     column is forward filled.
     """
-    rows = scaled_rows(spark, data_dir)
-    scored, pca, _ = with_regimes(rows)
+    scored, pca, _ = with_regimes(scaled_rows(spark, data_dir) if rows is None else rows)
     pcs = [f"pc_{j}" for j in range(1, pca.k + 1)]
     value_cols = ind.PRICE_FEATURE_COLUMNS + ["sentiment", "cluster"] + pcs
     wide = scored.select("series_id", "date", *value_cols)
