@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shockcast.llm.decontaminate import remove_contaminated
 from shockcast.llm.jobs import END_ID, learned_quality, table
-from shockcast.llm.line_dedup import dedup_lines
+from shockcast.llm.line_dedup import dedup_lines, has_words
 from shockcast.llm.mixture_packing import pack
 from shockcast.llm.piece_encoder import tokenizer_path
 from shockcast.llm.quality_model import keep_good
@@ -27,8 +27,8 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that occurred before; those that consist of such lines only go."""
-    kept = dedup_lines(docs).where("n_removed = 0 or trim(both ' \n' from text) <> ''")
+    """Documents without lines that occurred before; those left without a word go."""
+    kept = dedup_lines(docs).where((F.col("n_removed") == 0) | has_words("text"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

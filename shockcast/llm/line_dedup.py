@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from shockcast.llm.staging import stored
 from shockcast.llm.word_hashes import BASE, Words, mix, powers, sequence_sums, slice_hash, slices, words
 
-#: Lines of fewer words always stay; from the second bound on, one word may differ.
-LEAST_WORDS, NEAR_WORDS = 5, 10
+#: From so many words on, one word may differ.
+NEAR_WORDS = 10
 
 
 def line_bounds(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -43,17 +43,15 @@ def _keyed(x: np.ndarray, *marks: np.ndarray | int) -> np.ndarray:
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line of enough words: its document, number, hash, and keys of its halves."""
+    """Each line with words: its document, number, hash, and keys of its halves."""
     for batch in batches:
         for a, b in slices(batch["text"]):
             found = words(batch["text"][a:b])
             text, number, first, last = line_bounds(found)
-            enough = last - first >= LEAST_WORDS
-            text, number, first, last = (x[enough] for x in (text, number, first, last))
             sums, n = sequence_sums(found.hashes), last - first
             whole = _keyed(slice_hash(sums, first, last), n)
             halves = []
-            for half in ((n - 1) // 2, (n - 2) // 2):  # for partners of the same length and more, and for shorter ones
+            for half in ((n - 1) // 2, np.maximum(n - 2, 0) // 2):  # for partners of the same length and more, and for shorter ones
                 halves += [_keyed(slice_hash(sums, first, first + half), half, 0), _keyed(slice_hash(sums, last - half, last), half, 1)]
             keys = np.column_stack(halves).view(np.int64)
             doc_ids = batch["doc_id"][a:b].take(pa.array(text))
@@ -105,7 +103,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Earlier is a smaller doc_id, or the same and a smaller line number. A line repeats another if both have
     the same words, or, with :data:`NEAR_WORDS` or more in the longer one, if one word was changed, added or
-    left out. Case and punctuation don't matter. Lines of fewer than :data:`LEAST_WORDS` words never count.
+    left out. Case and punctuation don't matter. Lines without words never count.
     """
     lines = stored(docs.mapInArrow(_lines, "doc_id long, line int, hash long, halves array<long>"), "lines")
     firsts = stored(lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first")), "first-lines")
@@ -143,6 +141,11 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
+def has_words(column: str) -> F.Column:
+    """Whether a text has a letter, digit or non-ASCII character."""
+    return F.col(column).rlike("[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]")
+
+
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and other columns) with repeated lines removed from the texts.
 

@@ -1,7 +1,7 @@
 import random
 import re
 
-from shockcast.llm.line_dedup import LEAST_WORDS, NEAR_WORDS, dedup_lines, repeated_lines
+from shockcast.llm.line_dedup import NEAR_WORDS, dedup_lines, repeated_lines
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -22,7 +22,7 @@ def by_hand(rows):
     for doc_id, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
         for i, line in enumerate((text or "").split("\n")):
             words = WORD.findall(line.lower())
-            if len(words) >= LEAST_WORDS:
+            if words:
                 if any(one_edit(words, s) for s in seen):
                     out.add((doc_id, i))
                 seen.append(words)
@@ -31,7 +31,7 @@ def by_hand(rows):
 
 def test_equals_comparing_all_lines(spark, docs):
     rng = random.Random(4)
-    lines = [[rng.choice("abc") for _ in range(rng.randint(3, 14))] for _ in range(12)]
+    lines = [[rng.choice("abc") for _ in range(rng.randint(1, 14))] for _ in range(12)]
 
     def changed():
         line = list(rng.choice(lines))
@@ -50,8 +50,8 @@ def test_equals_comparing_all_lines(spark, docs):
 def test_texts_lose_only_repeated_lines(docs):
     boiler = "All rights reserved by the made up company, two thousand and one."
     rows = [(1, f"first\n{boiler}\nend"), (2, f"{boiler.upper()}\nSecond  text\n"), (3, boiler.replace("one", "two")),
-            (4, None), (None, boiler), (5, "short\nshort")]
+            (4, None), (None, boiler), (5, "short\n--\nShort!\n--")]
     out = {r.doc_id: r for r in dedup_lines(docs(rows)).collect()}
-    assert [out[i].text for i in (1, 2, 3, 4, 5, None)] == [rows[0][1], "Second  text\n", "", None, "short\nshort", boiler]
+    assert [out[i].text for i in (1, 2, 3, 4, 5, None)] == [rows[0][1], "Second  text\n", "", None, "short\n--\n--", boiler]
     assert (out[2].n_lines, out[2].n_removed, out[2].source, out[2].part) == (3, 1, "src2", "extra")
     assert dedup_lines(docs([])).count() == 0

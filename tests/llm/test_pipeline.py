@@ -14,3 +14,10 @@ def test_stages_follow_each_other(spark):
         before = kept.count()
     pieces = corpus_pipeline.run(spark, folder)
     assert pieces.select("doc_id").distinct().count() == before
+
+
+def test_copies_of_short_lines_leave_nothing_behind(spark, docs):
+    text = "Contents\n---\nPage 1\nthe same longer line of seven words"
+    rows = docs([(1, text), (2, text), (3, f"{text}\nnew"), (4, "..."), (5, None)])
+    kept = {r.doc_id: r.text for r in corpus_pipeline.repeated_lines(spark, rows, "").collect()}
+    assert kept == {1: text, 3: "---\nnew", 4: "...", 5: None}
