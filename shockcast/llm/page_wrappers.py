@@ -3,7 +3,7 @@
 Pages of one host come from one template. Aligning their structures gives a wrapper: a
 regular expression without alternatives over nested elements and text slots, in which
 mismatches have become optional (``?``) or repeated (``+``) parts. The wrapper tells which
-slots belong to the article; each page's text is read from these.
+slots can belong to the article; each page's text is read from these.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ _PART = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[
                    re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _WORD = re.compile("[a-z]+")
+#: Class names such as "no-sidebar" tell what an element contains, not what it is.
+_HAS = re.compile(r"\b(?:no|has|with|without)(?:[-_][a-z]+)+")
 _HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
 #: A node of a wrapper: label, mark ("", "?" or "+") and child nodes. "#" is a text slot.
@@ -45,8 +47,10 @@ Node = list
 
 
 def label(tag: str, attributes: str) -> str:
-    """An element's name, with the words that mark it as surroundings."""
-    words = {w for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1].lower())} & AROUND_WORDS if attributes else ()
+    """An element's name, with the words that mark it as surroundings; the page and its article never are."""
+    if not attributes or tag in ("body", *ARTICLES):
+        return tag
+    words = {w for m in _NAMES.finditer(attributes) for w in _WORD.findall(_HAS.sub("", m[1].lower()))} & AROUND_WORDS
     return ".".join([tag, *sorted(words)])
 
 
@@ -152,19 +156,18 @@ def surrounds(name: str) -> bool:
 
 
 def article_places(wrapper: list[Node]) -> list[str]:
-    """Places of the slots that hold the article: those inside an article or main element if the
-    wrapper has one with text, else all; never those in menus, adverts and the like."""
-    places: dict[str, bool] = {}
+    """Places of the slots that can hold the article: all but those in menus, adverts and the like."""
+    places: set[str] = set()
 
-    def walk(nodes: list[Node], path: tuple[str, ...], inside: bool) -> None:
+    def walk(nodes: list[Node], path: tuple[str, ...]) -> None:
         for name, _, children in nodes:
             if name == "#":
-                places[">".join(path)] = inside
+                places.add(">".join(path))
             elif not surrounds(name):
-                walk(children, (*path, name), inside or name.split(".")[0] in ARTICLES)
+                walk(children, (*path, name))
 
-    walk(wrapper, (), False)
-    return sorted(p for p, inside in places.items() if inside or not any(places.values()))
+    walk(wrapper, ())
+    return sorted(places)
 
 
 def host(url: str = "url") -> F.Column:
@@ -209,9 +212,12 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def page_text(page: str | None, places: frozenset[str]) -> str:
-    """The article's blocks, joined by single spaces."""
-    texts = (" ".join(html.unescape(text).split()) for path, text in blocks(page or "") if ">".join(path) in places)
-    return " ".join(t for t in texts if t)
+    """The article's blocks, joined by single spaces: those inside an article or main element if the
+    page has any with text, else all in ``places``."""
+    found = [(path, " ".join(html.unescape(text).split())) for path, text in blocks(page or "") if ">".join(path) in places]
+    found = [(path, text) for path, text in found if text]
+    inside = [text for path, text in found if any(name in ARTICLES for name in path)]
+    return " ".join(inside or [text for _, text in found])
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:

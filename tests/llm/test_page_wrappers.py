@@ -1,4 +1,4 @@
-from shockcast.llm.page_wrappers import align, article_places, expression, extract_articles, infer_wrappers, structure
+from shockcast.llm.page_wrappers import align, article_places, expression, extract_articles, infer_wrappers, page_text, structure
 
 # made-up pages
 NEWS = """<!DOCTYPE html><html><head><title>no</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -29,3 +29,23 @@ def test_wrappers_have_optional_and_repeated_parts(spark):
     assert row.n_pages == 3 and "nav(#)?" in row.wrapper and row.places == ["main", "main>section"]
     merged = align(structure(pages[0])[2], structure(pages[1])[2])
     assert expression(merged) == "nav(#)? main(#+)" and article_places(merged) == ["main"]
+
+
+def read_together(*pages):
+    """Texts of pages that share a wrapper."""
+    wrapper = structure(pages[0])[2]
+    for page in pages[1:]:
+        wrapper = align(wrapper, structure(page)[2])
+    return [page_text(page, frozenset(article_places(wrapper))) for page in pages]
+
+
+def test_layouts_of_one_host_are_read_each_by_its_own_places():
+    pages = ["<body><div>teaser</div><article><p>a</p></article></body>", "<body><div><p>b</p></div></body>",
+             "<body><article> </article><div>c</div></body>"]
+    assert read_together(*pages) == ["a", "b", "c"]
+
+
+def test_class_words_do_not_hide_the_page_or_its_article():
+    pages = ['<body class="no-sidebar"><p>a</p><div class="sidebar">x</div></body>', '<main id="social"><p>b</p></main>',
+             '<article class="sponsored">c</article>', '<div class="page with-left-sidebar"><p>d</p></div>']
+    assert [read_together(page) for page in pages] == [["a"], ["b"], ["c"], ["d"]]
