@@ -25,8 +25,9 @@ CONTAINERS = frozenset("""article aside body details dialog div dl fieldset figu
 #: Elements that begin or end a block of text.
 BLOCKS = CONTAINERS | frozenset("""address blockquote br caption dd dt figcaption h1 h2 h3 h4 h5 h6 hgroup hr legend li
     option p pre summary tbody td tfoot th thead tr""".split())
-#: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|svg|title|iframe|select|button|textarea|canvas|object|math"
+#: Elements whose content is never text of the page: code, which runs to the end of the page if it isn't
+#: closed; elements that hold characters only; and elements that hold others.
+CODE, RAW, HIDDEN = "script|style", "noscript|title|iframe|textarea", "template|svg|select|button|canvas|object"
 #: Elements and words of class, id or role that mark what surrounds an article.
 AROUND = frozenset("nav aside footer header form menu dialog".split())
 AROUND_WORDS = frozenset("""ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
@@ -34,8 +35,11 @@ AROUND_WORDS = frozenset("""ad ads adv advert adverts advertisement banner bread
     promotion related replies reply share sharing sidebar social sponsor sponsored subscribe widget""".split())
 ARTICLES = ("article", "main")
 
-_PART = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
-                   re.DOTALL | re.IGNORECASE)
+_PART = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<({CODE})(?=[\s/>])(?:[^>]*/>|[^>]*>.*?(?:</\1\s*>|\Z))"
+    rf"|<({RAW})(?=[\s/>])[^>]*(?<!/)>(?:(?!<\2[\s/>]).)*?</\2\s*>|<(?P<hidden_end>/?)(?P<hidden>{HIDDEN})(?=[\s/>])[^>]*>"
+    r"|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
+    re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _WORD = re.compile("[a-z]+")
 #: Class names such as "no-sidebar" tell what an element contains, not what it is.
@@ -54,26 +58,43 @@ def label(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(words)])
 
 
+def hidden_parts(parts: list[re.Match]) -> dict[int, int]:
+    """First and last part of each hidden element that has an end tag; others hide nothing but their own tag."""
+    begun: dict[str, list[int]] = {}
+    out = {}
+    for i, m in enumerate(parts):
+        if m["hidden"]:
+            begins = begun.setdefault(m["hidden"].lower(), [])
+            if not m["hidden_end"]:
+                if not m[0].endswith("/>"):
+                    begins.append(i)
+            elif begins:
+                out[begins.pop()] = i
+    return out
+
+
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """Raw texts of the blocks of a page, each with the labels of the elements around it."""
     path: tuple[str, ...] = ()
     held: list[str] = []
-    at = 0
-    for m in _PART.finditer(page):
-        if m.start() > at:
+    at, hidden_to = 0, -1
+    parts = list(_PART.finditer(page))
+    hidden = hidden_parts(parts)
+    for i, m in enumerate(parts):
+        if m.start() > at and i > hidden_to:
             held.append(page[at:m.start()])
-        at = m.end()
-        if m[3] and (tag := m[3].lower()) in BLOCKS:
+        at, hidden_to = m.end(), max(hidden_to, hidden.get(i, -1))
+        if i > hidden_to and m["tag"] and (tag := m["tag"].lower()) in BLOCKS:
             if held:
                 yield path, "".join(held)
                 held = []
             if tag in CONTAINERS:
-                if not m[2]:
-                    path += (label(tag, m[4]),)
+                if not m["end"]:
+                    path += (label(tag, m["attributes"]),)
                 else:  # an end tag closes the innermost element of its name, if one is open
-                    for i in range(len(path) - 1, -1, -1):
-                        if path[i].split(".")[0] == tag:
-                            path = path[:i]
+                    for depth in range(len(path) - 1, -1, -1):
+                        if path[depth].split(".")[0] == tag:
+                            path = path[:depth]
                             break
     held.append(page[at:])
     yield path, "".join(held)

@@ -49,3 +49,12 @@ def test_class_words_do_not_hide_the_page_or_its_article():
     pages = ['<body class="no-sidebar"><p>a</p><div class="sidebar">x</div></body>', '<main id="social"><p>b</p></main>',
              '<article class="sponsored">c</article>', '<div class="page with-left-sidebar"><p>d</p></div>']
     assert [read_together(page) for page in pages] == [["a"], ["b"], ["c"], ["d"]]
+
+
+def test_hidden_elements_end_where_they_should():
+    pages = {"a<svg class='x'/>b<p>c": "ab c", "a<iframe src='x'/><p>b": "a b", "a<script src='x'/><p>b": "a b",
+             "<p>a</p><button><p>b</p><button>x</button>c": "a b c", "a<svg><g>x<svg/><svg>x</svg>x</g></svg>b": "ab",
+             "a<iframe><p>b": "a b", "a<button-group>b</button-group>c": "abc", "a <math><mi>x</mi></math> b": "a x b",
+             "a<script>x<p>x": "a", "a<textarea><!-- x</textarea>b": "ab", "a<select><option>x<option>x</select>b": "ab"}
+    assert {page: read_together(page)[0] for page in pages} == pages
+    assert read_together("<button><iframe>" * 20_000 + "a") == ["a"]
