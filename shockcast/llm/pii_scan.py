@@ -35,13 +35,15 @@ LOOKALIKES |= {0xFF01 + i: 0x21 + i for i in range(94)}
 SPELLED = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7",
            "eight": "8", "nine": "9", "plus": "+"}
 _SPELLED = "|".join(SPELLED)
-_DIGIT_RUN = re.compile(rf"\b(?:{_SPELLED})(?:[ .,()-]+(?:{_SPELLED}|[0-9]+)){{5,}}\b", re.IGNORECASE)
+_DIGIT_RUN = re.compile(rf"\b(?=[efnopstz])(?:{_SPELLED})(?:[ .,()-]+(?:{_SPELLED}|[0-9]+)){{5,}}\b", re.IGNORECASE)
 _WORD_OR_GAP = re.compile(r"[A-Za-z]+|[ ,]+")
-_SIGN = re.compile(r"\s*[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]\s*", re.IGNORECASE)
+_SIGN = re.compile(r"[\[({<]\s*+(?:at|@|dot|\.)\s*+[\])}>]", re.IGNORECASE)
+_SPACE = re.compile(r"\s*+")
 _SPOKEN = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}( at )[A-Za-z0-9-]{1,63}((?: dot [A-Za-z0-9-]{2,63})+)", re.IGNORECASE)
 _DOT = re.compile(" dot ", re.IGNORECASE)
-_MAYBE_DISGUISED = re.compile(rf" dot |[\[({{<]\s*(?:at|@|dot)\s*[\])}}>]|\b(?:{_SPELLED})[ .,()-]+(?:{_SPELLED})\b")
 _LOOKALIKE = re.compile("[Ͱ-ӿ！-～]")
+#: What :func:`rewrite` changes; a text without any of these holds no disguise. A spoken address has a dot.
+_DISGUISES = (_LOOKALIKE, _SIGN, _DOT, _DIGIT_RUN)
 
 
 def luhn(digits: str) -> bool:
@@ -81,8 +83,10 @@ def rewrite(text: str) -> tuple[str, list[int]]:
     edits: list[tuple[int, int, str]] = []
     for m in _DIGIT_RUN.finditer(shown):
         edits += [(m.start() + w.start(), m.start() + w.end(), SPELLED.get(w[0].lower(), "")) for w in _WORD_OR_GAP.finditer(m[0])]
-    for m in _SIGN.finditer(shown):
-        edits.append((*m.span(), "@" if "at" in m[0].lower() or "@" in m[0] else "."))
+    after = 0
+    for m in _SIGN.finditer(shown):  # with the white space around it
+        begin, after = after + len(shown[after:m.start()].rstrip()), _SPACE.match(shown, m.end()).end()
+        edits.append((begin, after, "@" if "at" in m[0].lower() or "@" in m[0] else "."))
     for m in _SPOKEN.finditer(shown):
         edits.append((*m.span(1), "@"))
         edits += [(m.start(2) + d.start(), m.start(2) + d.end(), ".") for d in _DOT.finditer(m[2])]
@@ -97,8 +101,8 @@ def rewrite(text: str) -> tuple[str, list[int]]:
 
 
 def find_disguised(text: str, plain: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Spans in ``text`` of personal data that only shows after :func:`rewrite`, clear of the plain ones."""
-    if not (_LOOKALIKE.search(text) or _MAYBE_DISGUISED.search(text.lower())):
+    """Spans in ``text`` of personal data that only shows after :func:`rewrite`: those not within a plain one."""
+    if not any(pattern.search(text) for pattern in _DISGUISES):
         return []
     shown, places = rewrite(text)
     spans = [(places[a], places[b - 1] + 1, kind) for a, b, kind in find_plain(shown)]
@@ -106,7 +110,7 @@ def find_disguised(text: str, plain: list[tuple[int, int, str]]) -> list[tuple[i
     spans = [(a, max(b, places[e]) if e < len(places) else b, kind)
              for (a, b, kind), (_, e, _) in zip(spans, find_plain(shown))]
     spans = [(a, a + len(text[a:b].rstrip()), kind) for a, b, kind in spans]
-    return [s for s in spans if not any(s[0] < b and a < s[1] for a, b, _ in plain)]
+    return [s for s in spans if not any(a <= s[0] and s[1] <= b for a, b, _ in plain)]
 
 
 def listed(spans: list[tuple[int, int, str]]) -> str:

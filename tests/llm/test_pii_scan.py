@@ -44,6 +44,20 @@ def test_disguises_map_back_to_the_source():
         assert find_disguised(text, find_plain(text)) == [], text
 
 
+def test_every_disguise_is_looked_for():
+    for source, kind in {"jan@mail[.]example[.]com": "email", "192[.]168[.]0[.]1": "ip",
+                         "plus 1 five 5 five 5 zero 1 zero 9 nine": "phone"}.items():
+        assert (4, 4 + len(source), kind) in find_disguised(f"see {source} now", []), source
+
+
+def test_disguised_finds_that_reach_beyond_plain_ones():
+    text = "to mаria@example.com"  # the second letter is Cyrillic
+    plain = find_plain(text)
+    assert plain == [(5, 20, "email")] and find_disguised(text, plain) == [(3, 20, "email")]
+    text = "tо maria@example.com"
+    assert find_disguised(text, find_plain(text)) == []
+
+
 def test_odd_rows(docs):
     rows = [(1, None), (2, ""), (3, "1" * 300_000), (4, "a" * 300_000), (5, "x@y.example"), (5, "x@y.example")]
     out = sorted(map(tuple, scan_documents(docs(rows)).collect()))
