@@ -84,11 +84,11 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["band", "text_id"])
 
 
-def compare(ids: np.ndarray, weights: np.ndarray, side: np.ndarray, values: np.ndarray, sets: list[np.ndarray],
+def compare(ids: np.ndarray, weights: np.ndarray, side: np.ndarray, across: bool, values: np.ndarray, sets: list[np.ndarray],
             threshold: float, fewest: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """For each text its links, counting each partner's ``weights``, and the smallest id it is linked to directly
-    or through others. ``ids`` ascend. Texts are compared across ``side`` 0 and 1, or all with each other if there is one side."""
-    n, across = len(ids), side.any() and not side.all()
+    or through others. ``ids`` ascend. Texts are compared ``across`` side 0 and 1, or else all with each other."""
+    n = len(ids)
     sizes = np.array([len(s) for s in sets])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     at = np.concatenate([[0], np.cumsum(sizes)])
@@ -188,10 +188,11 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     fewest = fewest_matches(threshold)
 
     def verify(group: pa.Table) -> pa.Table:
+        across = group["low"][0].as_py() != group["high"][0].as_py()
         ids, first = np.unique(group["text_id"].to_numpy(), return_index=True)
         group = group.take(pa.array(first))
         links, root = compare(
-            ids, group["copies"].to_numpy(), (group["block"].to_numpy() != group["low"].to_numpy()).astype(int),
+            ids, group["copies"].to_numpy(), (group["block"].to_numpy() != group["low"].to_numpy()).astype(int), across,
             np.frombuffer(b"".join(group["minhash"].to_pylist()), np.uint32).reshape(-1, VALUES),
             [np.frombuffer(r, np.uint64) for r in group["runs"].to_pylist()], threshold, fewest)
         some = links > 0

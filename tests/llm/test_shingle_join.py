@@ -1,8 +1,10 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 from shockcast.llm import shingle_join
-from shockcast.llm.shingle_join import keep_one_of_each, near_duplicates, probably_in
+from shockcast.llm.shingle_join import compare, fewest_matches, keep_one_of_each, near_duplicates, probably_in
 
 
 def runs(text):
@@ -43,6 +45,14 @@ def test_equals_comparing_all_documents(docs, monkeypatch):
     assert sorted(map(tuple, near_duplicates(docs(rows())).collect())) == expected
 
 
+def test_texts_of_one_block_are_linked_only_once():
+    alike = [np.arange(10, dtype=np.uint64)] * 2
+    links = lambda across: compare(np.arange(2), np.ones(2, np.int64), np.zeros(2, int), across, np.zeros((2, 128), np.uint32), alike,
+                                   0.8, fewest_matches(0.8))[0].tolist()
+    assert links(across=False) == [1, 1]
+    assert links(across=True) == [0, 0]  # the other block is empty
+
+
 def test_one_of_each_class_stays(docs):
     kept = [r.doc_id for r in keep_one_of_each(docs(rows())).collect()]
     assert sorted(kept, key=str) == sorted([None, *{c for _, c, _ in by_hand(rows()[:-2])}, 902], key=str)
