@@ -9,6 +9,7 @@ all partitions work at once, while the deficits carry across them.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from shockcast.llm.piece_encoder import encoder
 from shockcast.llm.staging import stored
 
 SEQUENCE_TOKENS = 4096
-#: Sources below this share of all tokens use one queue together, which bounds the cuts in a sequence.
+#: Sources below this share of all tokens take turns in one queue, which bounds the cuts in a sequence.
 SMALLEST_SHARE = 1 / 64
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
@@ -83,6 +84,41 @@ def cut(phases: list[Phase], queue: int, begin: int, end: int, size: int) -> Ite
             at = upto
 
 
+def stride(units: int) -> int:
+    """Factor that deals ``units`` out so that any run of them is spread evenly, modulo their number.
+
+    It is the inverse of a step near the golden section: neighbours in the new order lie such a step apart in the
+    old one, so every stretch of the new order holds each source's share, within a few units.
+    """
+    def unevenness(step: int) -> int:
+        a, b, total = units, step, 0
+        while b:
+            total, a, b = total + a // b, b, a % b
+        return total
+
+    near = round(units * (math.sqrt(5) - 1) / 2)
+    steps = (s for s in range(max(1, near - 20), near + 21) if s <= units and math.gcd(s, units) == 1)
+    return pow(min(steps, key=unevenness), -1, units)
+
+
+def cut_shared(phases: list[Phase], queue: int, begin: int, end: int, size: int, total: int, factor: int) -> Iterator[tuple[int, int, int, int]]:
+    """Like :func:`cut`, for a queue of ``total`` tokens that several sources share: its units take turns."""
+    unit = unit_tokens(size)
+    units = total // unit
+    while begin < end:
+        i, within = divmod(begin, unit)
+        stop = min(end, begin - within + unit)
+        at = (i * factor % units if i < units else i) * unit + within  # the last, shorter unit stays last
+        for a, b, sequence, offset in cut(phases, queue, at, at + stop - begin, size):
+            yield a - at + begin, b - at + begin, sequence, offset
+        begin = stop
+
+
+def unit_tokens(size: int) -> int:
+    """Tokens that a source hands out at a time where it shares a queue."""
+    return max(1, int(size * SMALLEST_SHARE))
+
+
 def encode_queues(docs: DataFrame, tokenizer: str, end_id: int, spaces: bool) -> DataFrame:
     """Each document's ids, with its place among the tokens of its source in its partition."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +149,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUENCE_TOKE
 
     Each document is its ids and ``end_id``; each id lies in exactly one piece. All sequences but the
     last are full. By default a sequence holds each source's share of all tokens; ``weights`` by source
-    set other proportions for as long as every source lasts (sources without one share the least weight).
+    set other proportions for as long as every source lasts (sources without one have the least weight).
+    Small sources without a weight take turns in one queue, so their shares hold over several sequences.
     Columns: doc_id, start (ids of the document before the piece), length, ids_crc32, doc_tokens,
     sequence_id, offset (in the sequence) and source. A null or empty text is the end id alone, a null
     source is the source "". Repeated rows are packed as often as they occur. An empty table gives no pieces.
@@ -121,20 +158,20 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUENCE_TOKE
     encoded = stored(encode_queues(docs, tokenizer, end_id, spaces), "queues")
     shares = stored(encoded.groupBy("part", "source").agg(F.sum("n_tokens").alias("n")), "queue-sizes")
     total = shares.agg(F.sum("n")).first()[0] or 0
-    large = (shares.groupBy("source").agg(F.sum("n").alias("n")).where(F.col("n") >= max(1, total * SMALLEST_SHARE))
-             .orderBy(F.desc("n"), "source").collect())  # at most 1 / SMALLEST_SHARE rows
+    own = (F.col("n") >= max(1, total * SMALLEST_SHARE)) | F.col("source").isin(list(weights or ()))
+    large = (shares.groupBy("source").agg(F.sum("n").alias("n")).where(own)
+             .orderBy(F.desc("n"), "source").collect())  # at most 1 / SMALLEST_SHARE rows, and those with weights
     sizes = [row.n for row in large]
     rest = total - sum(sizes)
-    if rest >= total * SMALLEST_SHARE and rest:
+    if rest:
         sizes.append(rest)
-    elif sizes:
-        sizes[-1] += rest
-    named = {row.source: min(q, len(sizes) - 1) for q, row in enumerate(large)}
+    factor = stride(max(1, rest // unit_tokens(size)))
+    named = {row.source: q for q, row in enumerate(large)}
     by_queue = None
     if weights and sizes:
         least = min(weights.values())
         by_queue = [weights.get(row.source, least) for row in large] + [least] * (len(sizes) - len(large))
-        by_queue = [max(w, sum(by_queue) * SMALLEST_SHARE) for w in by_queue]
+        by_queue = [max(w, sum(by_queue) * 2 / size) for w in by_queue]  # two tokens of a sequence at least
     phases = plan_phases(sizes, by_queue)
 
     queue = F.lit(max(len(sizes) - 1, 0))
@@ -153,7 +190,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUENCE_TOKE
             for doc_id, source, q, begin, n, packed in zip(*(batch[c].to_pylist() for c in (
                     "doc_id", "source", "queue", "begin", "n_tokens", "ids"))):
                 ids = np.frombuffer(packed, "<u4" if len(packed) == 4 * n else "<u2").astype("<u4").tobytes()
-                for a, b, sequence, offset in cut(phases, q, begin, begin + n, size):
+                cuts = (cut(phases, q, begin, begin + n, size) if q < len(large) else
+                        cut_shared(phases, q, begin, begin + n, size, rest, factor))
+                for a, b, sequence, offset in cuts:
                     a, b = a - begin, b - begin
                     out.append((doc_id, a, b - a, zlib.crc32(ids[4 * a: 4 * b]), n, sequence, offset, source))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), PIECES)], schema=PIECES)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shockcast.llm.mixture_packing import cut, pack, plan_phases
+from shockcast.llm.mixture_packing import cut, cut_shared, pack, plan_phases, stride
 from shockcast.llm.piece_encoder import PieceEncoder, tokenizer_path
 from shockcast.llm.token_store import read_document, read_token_index, write_token_store
 
@@ -84,6 +84,23 @@ def test_sequences_fill_gaplessly(weights):
                     assert abs(share - size * total / sum(totals)) < 2
 
 
+def test_small_sources_take_turns():
+    size, each, sources = 4096, 40_007, 100
+    total = each * sources
+    for sizes in ([total], [total * 3, total], [total * 90, total]):  # alone, and beside a large source
+        phases, queue, given, filled = plan_phases(sizes), len(sizes) - 1, {}, 0
+        for source in range(sources):
+            at = source * each
+            for a, b, sequence, _ in cut_shared(phases, queue, at, at + each, size, total, stride(total // 64)):
+                assert a == at
+                at = b
+                tenth = min(sequence * size * 10 // sum(sizes), 9)
+                given[source, tenth] = given.get((source, tenth), 0) + b - a
+                filled += b - a
+        assert filled == total
+        assert all(abs(given.get((source, tenth), 0) - each / 10) < 400 for source in range(sources) for tenth in range(10))
+
+
 @pytest.mark.parametrize("weights", [None, {"src0": 3.0, "src1": 1.0}])
 def test_every_id_lies_in_one_piece(spark, docs, weights):
     rows = [(i, "word and more words " * (i % 17)) for i in range(80)] + [(200, None), (201, "")]
