@@ -15,7 +15,10 @@ from shockcast.llm.piece_encoder import tokenizer_path
 from shockcast.llm.quality_model import QualityModel, fit_quality_model, score_documents
 from shockcast.llm.shingle_join import near_duplicates
 from shockcast.llm.token_store import read_token_index, write_token_store
+from shockcast.llm.toxicity import fit_toxicity_model, score_toxicity
+from shockcast.llm.vector_codes import compress_vectors
 from shockcast.llm.vector_search import nearest_vectors
+from shockcast.llm.whitening import whitened
 from shockcast.session import scratch_path
 from shockcast.sources.tables import table_path
 
@@ -59,9 +62,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_articles(table(spark, data_dir, "pages"))
 
 
-def held_out(doc_id: str = "doc_id") -> F.Column:
+def held_out(doc_id: str = "doc_id", one_in: int = 5, part: int = 0) -> F.Column:
     """Whether a document is kept out of learning, to test on."""
-    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+    return F.crc32(F.col(doc_id).cast("string")) % one_in == part
 
 
 def learned_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
@@ -89,3 +92,20 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every row whose vec_id is divisible by 20."""
     return nearest_vectors(table(spark, data_dir, "embeddings"), every=20)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as four bytes, with the error this makes."""
+    return compress_vectors(table(spark, data_dir, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from labelled documents that aren't held out."""
+    docs, aside = table(spark, data_dir, "documents"), held_out(one_in=3, part=1)
+    model = fit_toxicity_model(docs, table(spark, data_dir, "labels").where(~aside))
+    return score_toxicity(docs, model).select("doc_id", aside.alias("held_out"), "score", "predicted")
+
+
+def white_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the first eight principal components, with unit variance."""
+    return whitened(table(spark, data_dir, "embeddings"))
