@@ -36,3 +36,9 @@ def chunk_index(date, first_date, chunk_days: int = 31) -> Column:
     d = F.col(date) if isinstance(date, str) else date
     f = F.col(first_date) if isinstance(first_date, str) else first_date
     return F.floor(F.datediff(d, f) / F.lit(chunk_days)).cast("int")
+
+
+def utc_date(c) -> Column:
+    """UTC calendar date of a timestamp, whatever the session's time zone is."""
+    x = F.col(c) if isinstance(c, str) else c
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(x) / 86_400_000_000).cast("int"))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shockcast.session import warehouse_dir
 from shockcast.sources import ingest as ing
+from shockcast.sources.schemas import PRICES
 from shockcast.sources.store import TableStore
 from shockcast.sources.tables import Inputs
+from shockcast.sources.versions import VersionedTable, month_of
 
 # Loads after this instant form the batch merged by ``upsert_rates``.
 UPSERT_CUTOFF_EPOCH = 1640995200  # 2022-01-01 00:00:00 UTC
@@ -80,25 +82,22 @@ def ingest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge loads after the cut-off into the price table built from earlier loads.
+    """Merge loads after the cut-off into the price table built from earlier loads; report what each key did.
 
-    The stored table comes from the loads up to the cut-off; the batch is
-    every later load. The merge report (with each key's action) is written as
-    its own table, and the price table is then replaced from that report, so
-    no table is overwritten while it is being read.
+    Only months with a new load are read, merged and written again; the others keep their files. A merge that fails
+    leaves the table as it was.
     """
     t = Inputs(spark, data_dir)
     cutoff = F.timestamp_seconds(F.lit(UPSERT_CUTOFF_EPOCH))
-    rates = t.fx_rates
-    store = _store(spark)
-    before, _ = ing.ingest_rates(rates.where(F.col("loaded_at") <= cutoff), t.instruments)
-    store.write(before, "fx_prices_upsert")
-    merged = ing.merge_rates(store.read("fx_prices_upsert"), rates.where(F.col("loaded_at") > cutoff),
-                             t.instruments)
-    store.write(merged, "fx_prices_upsert_report")
-    report = store.read("fx_prices_upsert_report")
-    store.write(report.drop("action"), "fx_prices_upsert")
-    return report
+    table = VersionedTable(_store(spark), "fx_prices_upsert", PRICES)
+    before, _ = ing.ingest_rates(t.fx_rates.where(F.col("loaded_at") <= cutoff), t.instruments)
+    table.publish(before)
+    batch = t.fx_rates.where(F.col("loaded_at") > cutoff)
+    touched = {r[0] for r in batch.select(month_of("date")).distinct().collect()}
+    merged = ing.merge_rates(table.read(months=touched), batch, t.instruments)
+    others = table.read(months=table.index().keys() - touched).withColumn("action", F.lit("unchanged"))
+    table.publish(merged, months=touched)
+    return merged.unionByName(others)
 
 
 def ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,8 +75,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, grid=None) -> DataFra
     searches the grid and reports the winning trial's holdout metrics.
     """
     panel_jobs.build_feature_panel(spark, data_dir)
-    store = panel_jobs._store(spark)
-    panel = store.read(panel_jobs.PANEL_TABLE, PANEL).dropna(how="all")
+    panel = panel_jobs.stored_panel(spark).read().dropna(how="all")
     k = panel.where(F.col("indicator").startswith("pc_")).select("indicator").distinct().count()
     feats = modelling_features(k)
     indicators = ind.PRICE_FEATURE_COLUMNS + ["sentiment", "cluster"] + [f"pc_{j}" for j in range(1, k + 1)] \

@@ -3,14 +3,18 @@ whole feature job that writes the panel table."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shockcast.functions.dates import utc_date
 from shockcast.operators import features as feat
 from shockcast.operators import indicators as ind
 from shockcast.operators import macro as mac
 from shockcast.operators import profiling as prof
 from shockcast.operators import reshape
+from shockcast.operators.prices import daily_prices
 from shockcast.plans import macro_jobs
 from shockcast.plans.news_jobs import feature_rows
 from shockcast.plans.price_jobs import FEATURES_CTE, features
@@ -19,9 +23,9 @@ from shockcast.session import materialize, warehouse_dir
 from shockcast.sources.schemas import PANEL
 from shockcast.sources.store import TableStore
 from shockcast.sources.tables import Inputs
+from shockcast.sources.versions import VersionedTable
 
 PANEL_TABLE = "panel"
-PRICE_PANEL_TABLE = PANEL_TABLE
 Z_COLUMNS = [f"z_{c}" for c in feat.SCALED_INPUTS]
 
 PRICE_PANEL_LONG_SQL = FEATURES_CTE + """
@@ -51,22 +55,45 @@ def price_panel_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.sort_panel(long)
 
 
-def write_price_panel(spark: SparkSession, data_dir: str) -> TableStore:
-    store = _store(spark)
-    long = reshape.to_long(features(spark, data_dir), PANEL_KEYS, ind.PRICE_FEATURE_COLUMNS)
-    store.write(reshape.sort_panel(long), PRICE_PANEL_TABLE)
-    return store
+def stored_panel(spark: SparkSession, name: str = PANEL_TABLE) -> VersionedTable:
+    """The stored long panel. A failed write leaves its last version as it was."""
+    return VersionedTable(_store(spark), name, PANEL)
+
+
+def write_price_panel(spark: SparkSession, data_dir: str) -> VersionedTable:
+    table = stored_panel(spark)
+    table.publish(reshape.to_long(features(spark, data_dir), PANEL_KEYS, ind.PRICE_FEATURE_COLUMNS))
+    return table
 
 
 def store_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the long price panel to table ``panel`` (replacing it) and read it back."""
-    return write_price_panel(spark, data_dir).read(PRICE_PANEL_TABLE, PANEL)
+    return write_price_panel(spark, data_dir).read()
+
+
+def panel_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in the price panel with each year's rate loads, by month.
+
+    Publishes one version of table ``panel_history`` for each calendar year (UTC) of loads, made of everything loaded
+    by the end of that year. Earlier versions stay readable, so a model can be fitted again on what its
+    panel was. Late loads and revisions change months long past; all others keep their files.
+    """
+    t, table = Inputs(spark, data_dir), stored_panel(spark, "panel_history")
+    loaded_in = F.year(utc_date("loaded_at"))
+    years = sorted(r[0] for r in t.fx_rates.where("loaded_at is not null").select(loaded_in).distinct().collect())
+    reports, last = [], None
+    for year in years:
+        rows = ind.price_features(daily_prices(t.fx_rates.where(loaded_in <= year), t.instruments))
+        version = table.publish(reshape.to_long(rows, PANEL_KEYS, ind.PRICE_FEATURE_COLUMNS))
+        reports.append(table.changes(last, version, (*PANEL_KEYS, "indicator"), "value").select(F.lit(year).alias("version"), "*"))
+        last = version
+    return reduce(DataFrame.unionByName, reports) if reports else spark.createDataFrame(
+        [], "version int, month date, cells long, added long, removed long, changed long")
 
 
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the stored price panel and pivot it back to one wide row per series and date."""
-    store = write_price_panel(spark, data_dir)
-    panel = store.read(PRICE_PANEL_TABLE, PANEL).dropna(how="all")
+    panel = write_price_panel(spark, data_dir).read().dropna(how="all")
     return reshape.to_wide(panel, PANEL_KEYS, ind.PRICE_FEATURE_COLUMNS, int_columns=("target",))
 
 
@@ -166,10 +193,9 @@ def wide_feature_table(spark: SparkSession, data_dir: str, rows: DataFrame | Non
 def build_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feature job; writes table ``panel`` and returns it in storage order."""
     wide, cols = wide_feature_table(spark, data_dir)
-    long = reshape.to_long(wide, PANEL_KEYS, cols)
-    store = _store(spark)
-    store.write(reshape.sort_panel(long), PANEL_TABLE)
-    return reshape.sort_panel(store.read(PANEL_TABLE, PANEL))
+    table = stored_panel(spark)
+    table.publish(reshape.to_long(wide, PANEL_KEYS, cols))
+    return reshape.sort_panel(table.read())
 
 
 def export_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:

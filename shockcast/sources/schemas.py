@@ -59,6 +59,21 @@ MODEL_SCORES = T.StructType([
     T.StructField("score", T.DoubleType()),
 ])
 
+FX_QUOTES = T.StructType([
+    T.StructField("series_id", T.StringType()),
+    T.StructField("quoted_at", T.TimestampType()),
+    T.StructField("bid", T.DoubleType()),
+    T.StructField("ask", T.DoubleType()),
+])
+
+PRICES = T.StructType([
+    T.StructField("series_id", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("rate", T.DoubleType()),
+    T.StructField("close", T.DoubleType()),
+    T.StructField("loaded_at", T.TimestampType()),
+])
+
 PANEL = T.StructType([
     T.StructField("series_id", T.StringType()),
     T.StructField("date", T.DateType()),
@@ -69,6 +84,7 @@ PANEL = T.StructType([
 SCHEMAS = {
     "instruments": INSTRUMENTS,
     "fx_rates": FX_RATES,
+    "fx_quotes": FX_QUOTES,
     "articles": ARTICLES,
     "lexicon": LEXICON,
     "modifiers": MODIFIERS,
