@@ -20,6 +20,12 @@ def parse_seen_date(c) -> Column:
     return F.when(head.rlike(r"^[0-9]{8}\z"), F.try_to_date(head, "yyyyMMdd"))
 
 
+def seen_time(c) -> Column:
+    """Moment of a news seen-date text that has a time, ``yyyyMMddTHHmmss`` in UTC; null for any other text."""
+    x = F.col(c) if isinstance(c, str) else c
+    return F.when(x.rlike(r"^[0-9]{8}T[0-9]{6}(Z|\+0000)\z"), F.try_to_timestamp(x, F.lit("yyyyMMdd'T'HHmmssXX")))
+
+
 def local_time(c) -> Column:
     """Local clock time written in a zoned ISO text, the zone removed and not applied.
 

@@ -9,10 +9,13 @@ so Spark evaluates the whole chain with a single sort per partition.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shockcast.operators.long_series import OWN, RANGE, RANGE_ROWS, over_ranges
+
 KEY = "series_id"
 ORDER = "date"
 # Price rows that a shock label looks ahead.
@@ -23,16 +26,16 @@ PRICE_FEATURE_COLUMNS = ["close", "log_return", "log_return_10", "vol_30", "targ
 DOUBLE_FEATURE_COLUMNS = [c for c in PRICE_FEATURE_COLUMNS if c != "target"]
 
 
-def series_window(key: str = KEY, order: str = ORDER) -> Window:
-    return Window.partitionBy(key).orderBy(order)
+def series_window(key: str | Sequence[str] = KEY, order: str = ORDER) -> Window:
+    return Window.partitionBy(*([key] if isinstance(key, str) else key)).orderBy(order)
 
 
-def trailing(n: int, key: str = KEY, order: str = ORDER) -> Window:
+def trailing(n: int, key: str | Sequence[str] = KEY, order: str = ORDER) -> Window:
     """Frame of the current row and the ``n - 1`` rows before it."""
     return series_window(key, order).rowsBetween(-(n - 1), 0)
 
 
-def full_frame(value: Column, agg: Column, n: int, key: str = KEY, order: str = ORDER) -> Column:
+def full_frame(value: Column, agg: Column, n: int, key: str | Sequence[str] = KEY, order: str = ORDER) -> Column:
     """``agg`` over a trailing frame, null until the frame holds ``n`` non-null values."""
     return F.when(F.count(value).over(trailing(n, key, order)) == n, agg)
 
@@ -102,13 +105,13 @@ def gains_losses(df: DataFrame, col: str = "close") -> DataFrame:
               .withColumn("loss", F.greatest(-d, F.lit(0.0))))
 
 
-def rsi_expr(n: int = 14) -> Column:
+def rsi_expr(n: int = 14, key: str | Sequence[str] = KEY) -> Column:
     """``100 - 100 / (1 + G/L)`` from simple means of gains and losses."""
-    g = F.avg("gain").over(trailing(n))
-    lo = F.avg("loss").over(trailing(n))
+    g = F.avg("gain").over(trailing(n, key))
+    lo = F.avg("loss").over(trailing(n, key))
     value = (F.when(lo == 0, F.when(g > 0, F.lit(100.0)))
              .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / lo)))
-    return full_frame(F.col("gain"), value, n)
+    return full_frame(F.col("gain"), value, n, key)
 
 
 def rsi(df: DataFrame, n: int = 14, col: str = "close", keep_parts: bool = False) -> DataFrame:
@@ -117,7 +120,8 @@ def rsi(df: DataFrame, n: int = 14, col: str = "close", keep_parts: bool = False
 
 
 def price_features(prices: DataFrame, *, horizon: int = LABEL_HORIZON, vol_window: int = 30,
-                   unknown: str = "zero", keep_forward: bool = False, carry=()) -> DataFrame:
+                   unknown: str = "zero", keep_forward: bool = False, carry=(),
+                   key: str | Sequence[str] = KEY) -> DataFrame:
     """Returns, volatility, shock label and chart indicators of each series.
 
     Input: ``series_id, date, close``; columns named in ``carry`` pass
@@ -127,7 +131,7 @@ def price_features(prices: DataFrame, *, horizon: int = LABEL_HORIZON, vol_windo
     those over returns and gains), so the plan stays small and every window
     shares one partitioning and one sort.
     """
-    w = series_window()
+    w = series_window(key)
     c = F.col("close")
     prev = F.lag(c).over(w)
     first = prices.select(
@@ -135,23 +139,30 @@ def price_features(prices: DataFrame, *, horizon: int = LABEL_HORIZON, vol_windo
         F.log(c / prev).alias("log_return"),
         F.log(c / F.lag(c, 10).over(w)).alias("log_return_10"),
         F.log(F.lead(c, horizon).over(w) / c).alias(f"forward_{horizon}"),
-        full_frame(c, F.avg(c).over(trailing(7)), 7).alias("sma_7"),
-        full_frame(c, F.avg(c).over(trailing(21)), 21).alias("sma_21"),
-        full_frame(c, F.avg(c).over(trailing(20)) + F.lit(2.0) * F.stddev_samp(c).over(trailing(20)), 20)
+        full_frame(c, F.avg(c).over(trailing(7, key)), 7, key).alias("sma_7"),
+        full_frame(c, F.avg(c).over(trailing(21, key)), 21, key).alias("sma_21"),
+        full_frame(c, F.avg(c).over(trailing(20, key)) + F.lit(2.0) * F.stddev_samp(c).over(trailing(20, key)), 20, key)
         .alias("boll_upper"),
-        full_frame(c, F.avg(c).over(trailing(20)) - F.lit(2.0) * F.stddev_samp(c).over(trailing(20)), 20)
+        full_frame(c, F.avg(c).over(trailing(20, key)) - F.lit(2.0) * F.stddev_samp(c).over(trailing(20, key)), 20, key)
         .alias("boll_lower"),
         F.greatest(c - prev, F.lit(0.0)).alias("gain"),
         F.greatest(prev - c, F.lit(0.0)).alias("loss"))
     r = F.col("log_return")
-    vol = full_frame(r, F.stddev_samp(r).over(trailing(vol_window)), vol_window)
+    vol = full_frame(r, F.stddev_samp(r).over(trailing(vol_window, key)), vol_window, key)
     fwd = F.col(f"forward_{horizon}")
     hit = (F.abs(fwd) >= vol * F.lit(math.sqrt(horizon))).cast("int")
     if unknown == "zero":
         hit = F.coalesce(hit, F.lit(0))
-    second = first.select("*", vol.alias(f"vol_{vol_window}"), hit.alias("target"), rsi_expr(14).alias("rsi_14"))
+    second = first.select("*", vol.alias(f"vol_{vol_window}"), hit.alias("target"), rsi_expr(14, key).alias("rsi_14"))
     cols = [KEY, ORDER, "close", "log_return", "log_return_10", f"vol_{vol_window}", "target", "sma_7", "sma_21",
             "boll_upper", "boll_lower", "rsi_14"]
     if keep_forward:
         cols.append(f"forward_{horizon}")
     return second.select(*cols, *carry)
+
+
+def long_price_features(prices: DataFrame, rows: int = RANGE_ROWS, **options) -> DataFrame:
+    """:func:`price_features` for series too long for one task each: the same rows, from ranges of ``rows`` prices."""
+    compute = lambda df, keys: price_features(df, key=keys, carry=(RANGE, OWN), **options)
+    back = max(options.get("vol_window", 30), 21)
+    return over_ranges(prices, [KEY], [ORDER], F.year(ORDER), compute, back=back, ahead=options.get("horizon", LABEL_HORIZON), rows=rows)

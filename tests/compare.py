@@ -44,7 +44,7 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, keys: list[str], rel: flo
     for c in got.columns:
         for i, (a, b) in enumerate(zip(got[c].tolist(), exp[c].tolist())):
             a_null = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
-            b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
+            b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT or b is pd.NA
             if a_null or b_null:
                 assert a_null and b_null, (c, i, a, b, got.iloc[i].to_dict())
                 continue

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from shockcast.plans import eval_jobs, ingest_jobs, macro_jobs, news_jobs, panel_jobs, price_jobs
+from shockcast.plans import eval_jobs, ingest_jobs, macro_jobs, news_jobs, panel_jobs, price_jobs, quote_jobs
 from tests.compare import assert_same_rows, duckdb_frame
 
 JOBS = [
@@ -21,6 +21,7 @@ JOBS = [
                   "macro_align", "extend_macro_calendar", "macro_bounds", "macro_daily_features", "macro_as_published",
                   "merge_and_fill"]),
     (panel_jobs, ["price_panel_long", "store_panel", "load_panel"]),
+    (quote_jobs, ["ingest_quotes", "range_volatility", "threshold_crossings"]),
 ]
 CASES = [(mod, name) for mod, names in JOBS for name in names]
 
