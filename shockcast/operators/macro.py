@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shockcast.functions.dates import local_time
 from shockcast.functions.numeric import is_finite
+from shockcast.operators.long_series import fill_forward
 from shockcast.operators.sentiment import bounded_broadcast
 from shockcast.operators.timeseries import carry_daily, forward_fill
 
@@ -174,6 +175,22 @@ def attach_on_date(rows: DataFrame, daily_macro: DataFrame, instruments: DataFra
     return out.select(*rows.columns, *MACRO_COLUMNS)
 
 
+def attach_latest(rows: DataFrame, observations: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Each row with the latest CPI growth and policy rate of its two currencies at or before its date.
+
+    ``observations`` (indicator, date, value) are joined as they are, without a row for every calendar day. The result
+    has the dates of ``rows`` only, so no features or labels are copied to days without a price.
+    """
+    values = series_currencies(instruments).join(observations, "indicator").select(
+        "series_id", "date", *[F.when(F.col("column") == c, F.col("value")).alias(c) for c in MACRO_COLUMNS])
+    mine = [c for c in rows.columns if c not in ("series_id", "date")]
+    # on equal dates observations come first
+    both = (rows.select("series_id", "date", F.struct(F.lit(True).alias("row"), *mine).alias("__row"))
+            .unionByName(values, allowMissingColumns=True).withColumn("__turn", F.col("__row").isNotNull()))
+    filled = fill_forward(both, MACRO_COLUMNS, ["series_id"], ["date", "__turn"], F.year("date"))
+    return filled.where("__turn").select("series_id", "date", *[F.col(f"__row.{c}").alias(c) for c in mine], *MACRO_COLUMNS)
+
+
 def merge_macro(rows: DataFrame, daily_macro: DataFrame, instruments: DataFrame,
                 value_cols: Sequence[str], fill_cols: Sequence[str] | None = None) -> DataFrame:
     """Union of each series' row dates and its macro dates from its first row, then forward fill.

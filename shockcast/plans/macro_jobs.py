@@ -232,3 +232,9 @@ def merge_and_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = features(spark, data_dir)
     return mac.merge_macro(feats, daily_macro(spark, data_dir), Inputs(spark, data_dir).instruments,
                            ind.PRICE_FEATURE_COLUMNS)
+
+
+def prices_with_latest_macro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price features on price dates only, each with its currencies' latest macro values."""
+    observations = mac.daily_observations(_obs(spark, data_dir))
+    return mac.attach_latest(features(spark, data_dir), observations, Inputs(spark, data_dir).instruments)

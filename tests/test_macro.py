@@ -1,9 +1,14 @@
 """Merging macro series into price rows, and forward fill."""
 
 import datetime as dt
+import os
 
+import pytest
+
+from shockcast.operators import macro as mac
 from shockcast.operators.macro import as_published, merge_macro
 from shockcast.operators.timeseries import carry_daily
+from shockcast.plans import macro_jobs, price_jobs
 
 FRI, SAT, MON = dt.date(2024, 1, 5), dt.date(2024, 1, 6), dt.date(2024, 1, 8)
 
@@ -44,3 +49,13 @@ def test_a_day_knows_only_what_was_published(spark):
     assert [(r.indicator[:3], r.date.day, r.observed.month, round(r.value, 6)) for r in got] == [
         ("CPI", 1, 11, 5.0), ("CPI", 2, 12, 10.0), ("CPI", 3, 12, 10.0), ("CPI", 4, 11, 5.0), ("CPI", 5, 11, 5.0),
         ("POL", 3, 1, 3.0), ("POL", 4, 1, 3.0), ("POL", 5, 1, 3.5)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_latest_macro_equals_the_filled_calendar_on_price_dates(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    rows = macro_jobs.prices_with_latest_macro(spark, folder)
+    keys = price_jobs.prices(spark, folder).select("series_id", "date")
+    filled = macro_jobs.merge_and_fill(spark, folder).join(keys, ["series_id", "date"]).select("series_id", "date", *mac.MACRO_COLUMNS)
+    expected, got = ({tuple(r) for r in df.collect()} for df in (filled, rows.select(filled.columns)))
+    assert got == expected and rows.count() == keys.count()
