@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shockcast.llm.staging import stored
-from shockcast.llm.word_hashes import BASE, Words, mix, powers, sequence_sums, slice_hash, slices, words
+from shockcast.llm.word_hashes import BASE, LOWER_OR_GAP, Words, mix, powers, sequence_sums, slice_hash, slices, words
 
 #: From so many words on, one word may differ.
 NEAR_WORDS = 10
+#: Columns that tell the repeated lines of a document, for a while.
+REPEATED, REPEATED_IN = "__repeated_lines", "__repeated_in"
 
 
 def line_bounds(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -55,8 +57,9 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 halves += [_keyed(slice_hash(sums, first, first + half), half, 0), _keyed(slice_hash(sums, last - half, last), half, 1)]
             keys = np.column_stack(halves).view(np.int64)
             doc_ids = batch["doc_id"][a:b].take(pa.array(text))
-            near = n >= NEAR_WORDS - 1
-            kept = np.where(near, np.where(n % 2 == 1, 4, 2), 0)
+            fresh = np.zeros(len(whole), bool)  # a line's halves count once however often it is repeated
+            fresh[np.unique(whole, return_index=True)[1]] = True
+            kept = np.where(fresh & (n >= NEAR_WORDS - 1), np.where(n % 2 == 1, 4, 2), 0)
             flat = keys[np.arange(4) < kept[:, None]]
             yield pa.RecordBatch.from_arrays(
                 [doc_ids, pa.array(number.astype(np.int32)), pa.array(whole.view(np.int64)),
@@ -98,6 +101,51 @@ def _rest_hash(sums: np.ndarray, first: np.ndarray, place: np.ndarray, last: np.
     return head + slice_hash(sums, after, last) * powers(BASE, int(place.max(initial=0)) + 1)[place]
 
 
+def one_edit(a: list[str], b: list[str]) -> bool:
+    """Whether two different lists of words become equal by one word changed, added or left out."""
+    short, long = sorted((a, b), key=len)
+    if len(long) - len(short) > 1 or a == b:
+        return False
+    same = next((i for i, (x, y) in enumerate(zip(short, long)) if x != y), len(short))
+    return short[same + (len(short) == len(long)):] == long[same + 1:]
+
+
+def _line_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of the lines listed in ``lines``, joined by spaces, with their place."""
+    for batch in batches:
+        for doc_id, text, asked in zip(batch["asked_id"].to_pylist(), batch["text"], batch["lines"].to_pylist()):
+            lines = (text.as_py() or "").split("\n")
+            asked = [i for i in asked if i < len(lines)]  # of several texts with one doc_id, some have fewer lines
+            found = words(pa.array([lines[i] for i in asked], pa.string()))
+            lower = LOWER_OR_GAP[found.data].tobytes()
+            told = [b" ".join(lower[found.start[w]:found.end[w]] for w in range(found.first[i], found.first[i + 1])) for i in range(len(asked))]
+            yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(asked), pa.int64()), pa.array(asked, pa.int32()), pa.array(told, pa.binary())],
+                                             names=["doc_id", "line", "words"])
+
+
+def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = zip(batch["one"].to_pylist(), batch["two"].to_pylist())
+        yield pa.RecordBatch.from_arrays([batch["hash"].filter(pa.array([one_edit(a.split(), b.split()) for a, b in pairs], pa.bool_()))], names=["hash"])
+
+
+#: Where a line stands, as one number that rises with doc_id and then with the line.
+LINES = 1 << 31
+PLACE = f"cast(doc_id as decimal(20,0)) * {LINES} + line"
+
+
+def _placed(name: str) -> list[F.Column]:
+    """doc_id and line of a place."""
+    line = F.pmod(F.col(name), F.lit(LINES).cast("decimal(38,0)"))
+    return [((F.col(name) - line) / LINES).cast("long").alias("doc_id"), line.cast("int").alias("line")]
+
+
+def _asked(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The documents of some places, with their numbers of ``lines``."""
+    asked = stored(places.select(*_placed("place")).groupBy(F.col("doc_id").alias("asked_id")).agg(F.collect_set("line").alias("lines")), "lines-to-compare")
+    return docs.join(asked, F.col("doc_id") == F.col("asked_id")).select("asked_id", "text", "lines")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and line (from 0) of the lines of ``docs`` that repeat an earlier one.
 
@@ -105,37 +153,39 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     the same words, or, with :data:`NEAR_WORDS` or more in the longer one, if one word was changed, added or
     left out. Case and punctuation don't matter. Lines without words never count.
     """
-    lines = stored(docs.mapInArrow(_lines, "doc_id long, line int, hash long, halves array<long>"), "lines")
-    firsts = stored(lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first")), "first-lines")
+    lines = stored(docs.mapInArrow(_lines, "doc_id long, line int, hash long, halves array<long>").withColumn("place", F.expr(PLACE).cast("decimal(38,0)")), "lines")
+    firsts = stored(lines.groupBy("hash").agg(F.min("place").alias("first")), "first-lines")
 
     halves = lines.select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("half")
     alike = halves.join(shared, "half", "left_semi").select("hash").distinct()
-    asked = stored(firsts.join(alike, "hash").groupBy(F.col("first.doc_id").alias("asked_id"))
-                   .agg(F.collect_list("first.line").alias("lines")), "lines-to-compare")
-    variants = stored(docs.join(asked, F.col("doc_id") == F.col("asked_id")).select("text", "lines")
-                      .mapInArrow(_variants, "key long, hash long, role byte"), "variants")
+    asked = _asked(docs, firsts.join(alike, "hash").select(F.col("first").alias("place")))
+    variants = stored(asked.select("text", "lines").mapInArrow(_variants, "key long, hash long, role byte"), "variants")
     groups = variants.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("key")
     placed = stored(variants.join(groups, "key", "left_semi").join(firsts, "hash"), "joined-variants")
     earliest = placed.groupBy("key", "role").agg(F.min("first").alias("earliest")).withColumn(
         "for_role", F.when(F.col("role") == 0, 0).otherwise(3 - F.col("role")))
     near = (placed.alias("p").join(earliest.alias("e"), (F.col("p.key") == F.col("e.key")) & (F.col("p.role") == F.col("e.for_role")))
-            .where("e.earliest < p.first").select("p.hash").distinct())
-    verdicts = stored(firsts.join(near.withColumn("near", F.lit(True)), "hash", "left"), "line-verdicts")
-    return (lines.select("doc_id", "line", "hash").join(verdicts, "hash")
-            .where("near or doc_id <> first.doc_id or line <> first.line").select("doc_id", "line"))
+            .where("e.earliest < p.first").groupBy("p.hash", "p.first").agg(F.min("e.earliest").alias("earliest")))
+    pairs = stored(near, "near-lines")
+    texts = stored(_asked(docs, pairs.select(F.explode(F.array("first", "earliest")).alias("place")).distinct())
+                   .mapInArrow(_line_words, "doc_id long, line int, words binary").select(F.expr(PLACE).cast("decimal(38,0)").alias("place"), "words"), "line-words")
+    side = lambda place, name: texts.select(F.col("place").alias(place), F.col("words").alias(name))
+    sure = pairs.join(side("first", "one"), "first").join(side("earliest", "two"), "earliest").select("hash", "one", "two").mapInArrow(_confirmed, "hash long").distinct()
+    verdicts = stored(firsts.join(sure.withColumn("near", F.lit(True)), "hash", "left"), "line-verdicts")
+    return lines.select("doc_id", "line", "hash", "place").join(verdicts, "hash").where("near or place <> first").select("doc_id", "line")
 
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, counts = [], []
-        for text, repeated in zip(batch["text"], batch["repeated"].to_pylist()):
+        for text, repeated in zip(batch["text"], batch[REPEATED].to_pylist()):
             text = text.as_py()
             lines = (text or "").split("\n")
             gone = set(repeated or ())
             texts.append("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text)
             counts.append((len(lines), len(gone)))
-        columns = {c: batch[c] for c in batch.schema.names if c != "repeated"}
+        columns = {c: batch[c] for c in batch.schema.names if c != REPEATED}
         columns["text"] = pa.array(texts, pa.string())
         columns["n_lines"], columns["n_removed"] = (pa.array([c[i] for c in counts], pa.int64()) for i in (0, 1))
         yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
@@ -156,7 +206,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_lines", "n_removed")
     repeated = (repeated_lines(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null"))
-                .groupBy(F.col("doc_id").alias("repeated_in")).agg(F.collect_set("line").alias("repeated")))
-    joined = docs.join(repeated, F.col("doc_id") == F.col("repeated_in"), "left").drop("repeated_in")
+                .groupBy(F.col("doc_id").alias(REPEATED_IN)).agg(F.collect_set("line").alias(REPEATED)))
+    joined = docs.join(repeated, F.col("doc_id") == F.col(REPEATED_IN), "left").drop(REPEATED_IN)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return joined.mapInArrow(_without_lines, f"{fields}, n_lines long, n_removed long")

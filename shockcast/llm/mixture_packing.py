@@ -128,8 +128,8 @@ def encode_queues(docs: DataFrame, tokenizer: str, end_id: int, spaces: bool) ->
         part, upto = TaskContext.get().partitionId(), {}
         for batch in batches:
             places, counts, blobs = [], [], []
-            for source, text in zip(batch["source"].to_pylist(), batch["text"]):
-                ids = np.frombuffer(words.encode(text.as_py()) + end, "<u4")
+            for source, found in zip(batch["source"].to_pylist(), words.encode_all(batch["text"])):
+                ids = np.frombuffer(found + end, "<u4")
                 places.append(upto.get(source, 0))
                 upto[source] = places[-1] + len(ids)
                 counts.append(len(ids))

@@ -212,5 +212,5 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
 
 def keep_one_of_each(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` that are the first of their class, with all their columns. Rows without an id stay."""
-    later = near_duplicates(docs, threshold).where("doc_id <> class_id").select(F.col("doc_id").alias("later_id")).distinct()
-    return docs.join(later, docs["doc_id"] == F.col("later_id"), "left_anti")
+    later = near_duplicates(docs, threshold).where("doc_id <> class_id").select(F.col("doc_id").alias("__later_id")).distinct()
+    return docs.join(later, docs["doc_id"] == F.col("__later_id"), "left_anti")

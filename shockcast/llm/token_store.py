@@ -81,8 +81,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, s
             return pa.RecordBatch.from_pylist([row], schema=SHARD_SCHEMA)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = words.encode(text.as_py()) + end
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), words.encode_all(batch["text"])):
+                ids = found + end
                 doc_ids.append(doc_id)
                 counts.append(len(ids) // 4)
                 blobs.append(press.compress(pack_ids(ids, wide)))

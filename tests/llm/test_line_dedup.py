@@ -55,3 +55,29 @@ def test_texts_lose_only_repeated_lines(docs):
     assert [out[i].text for i in (1, 2, 3, 4, 5, None)] == [rows[0][1], "Second  text\n", "", None, "short\n--\n--", boiler]
     assert (out[2].n_lines, out[2].n_removed, out[2].source, out[2].part) == (3, 1, "src2", "extra")
     assert dedup_lines(docs([])).count() == 0
+
+
+def test_equal_keys_alone_remove_nothing(spark, docs, monkeypatch):
+    """Every line gets the keys of the first, as if all hashes collided."""
+    from shockcast.llm import line_dedup
+
+    rows = [(1, "one two three four five six seven eight nine ten"), (2, "one two three four five six seven eight nine eleven"),
+            (3, "ten nine eight seven six five four three two one")]
+    keys = spark.createDataFrame([(k, h, 0) for k in (1, 2) for h in [r.hash for r in docs(rows).mapInArrow(
+        line_dedup._lines, "doc_id long, line int, hash long, halves array<long>").collect()]], "key long, hash long, role byte")
+    monkeypatch.setattr(line_dedup, "stored", lambda df, purpose, own=line_dedup.stored: own(keys if purpose == "variants" else df, purpose))
+    assert [tuple(r) for r in line_dedup.repeated_lines(docs(rows)).collect()] == [(2, 0)]
+
+
+def test_one_edit():
+    from shockcast.llm.line_dedup import one_edit
+
+    cases = {("a b c", "a x c"): True, ("a b c", "a c"): True, ("a b c", "a b c d"): True, ("b c", "a b c"): True, ("a b", "a b"): False,
+             ("a b c", "c b a"): False, ("a b c d", "a b"): False, ("a b c", "x a b"): False, ("", "a"): True}
+    assert {(a, b): one_edit(a.split(), b.split()) for a, b in cases} == cases
+    assert {(a, b): one_edit(b.split(), a.split()) for a, b in cases} == cases
+
+
+def test_clashing_column_names(spark, docs):
+    rows = docs([(1, "same words"), (2, "same words\nnew")]).withColumnsRenamed({"part": "repeated", "score": "repeated_in"})
+    assert {r.doc_id: (r.text, r.repeated, r.repeated_in) for r in dedup_lines(rows).collect()} == {1: ("same words", "extra", 1), 2: ("new", "extra", 1)}

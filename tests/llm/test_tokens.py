@@ -19,7 +19,6 @@ ROWS = [(5, "Hello  world\n\n it's 10 o'clock"), (2, None), (3, ""), (9, "é" *
 @functools.cache
 def tokenizer(name):
     loaded = Tokenizer.from_file(tokenizer_path(name))
-    loaded.encode_special_tokens = True
     return loaded
 
 
