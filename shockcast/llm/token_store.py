@@ -46,7 +46,8 @@ def train_dictionary(docs: DataFrame, tokenizer: str, spaces: bool) -> bytes:
     sample = sampled(docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")), SAMPLE_DOCS, "doc_id").collect()
     words = encoder(tokenizer, spaces)
     wide = words.tokenizer.get_vocab_size() > 1 << 16
-    samples = sorted(pack_ids(words.encode(row.text), wide) for row in sample if row.text)
+    texts = pa.array([row.text for row in sample if row.text], pa.string())
+    samples = sorted(pack_ids(ids, wide) for ids in words.encode_all(texts))
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too few texts to learn from: they serve as they are
