@@ -60,7 +60,7 @@ class PieceEncoder(dict):
         """All ids of each text; a null text has none. Words that are new in some texts are encoded together."""
         for a, b in slices(texts, TOGETHER_BYTES):
             split = [self._pieces(text or "") for text in texts[a:b].to_pylist()]
-            new = list(set(chain.from_iterable(split)) - self.keys())
+            new = [piece for piece in set(chain.from_iterable(split)) if piece not in self]
             ids = [found.ids for found in self.tokenizer.encode_batch(new, add_special_tokens=False)]
             data = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
             ends = [0, *(4 * n for n in accumulate(map(len, ids)))]
