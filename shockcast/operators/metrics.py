@@ -102,6 +102,27 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ("model_id",), label: str = "
             .select(*by, "positives", "negatives", "auc", "gini"))
 
 
+def auc_intervals(scored: DataFrame, by: Sequence[str] = ("model_id",), width: float = 1.959964) -> DataFrame:
+    """AUC per group with its standard error and confidence interval (95% by default).
+
+    A row's placement is the share of the other class that it is ranked rightly against, ties counting half. The
+    error follows from how much the placements of each class vary. It is null with fewer than two rows of a class.
+    """
+    by = list(by)
+    points = roc_points(scored, by).join(roc_auc(scored, by).select(*by, "auc"), by)
+    right_pos = F.try_divide(F.col("N") - F.col("fp") + F.col("neg") / 2, "N")
+    right_neg = F.try_divide(F.col("tp") - F.col("pos") / 2, "P")
+    spread = lambda rows, right: F.sum(F.col(rows) * (right - F.col("auc")) ** 2)
+    totals = points.groupBy(*by, F.col("P").alias("positives"), F.col("N").alias("negatives"), "auc").agg(
+        spread("pos", right_pos).alias("pos"), spread("neg", right_neg).alias("neg"))
+    part = lambda total, rows: F.when((F.col("positives") > 1) & (F.col("negatives") > 1), F.try_divide(F.col(total), F.col(rows) - 1) / F.col(rows))
+    out = totals.withColumn("std_error", F.sqrt(part("pos", "positives") + part("neg", "negatives")))
+    margin = width * F.col("std_error")
+    return out.select(*by, "positives", "negatives", "auc", "std_error",
+                      F.when(margin.isNotNull(), F.greatest(F.col("auc") - margin, F.lit(0.0))).alias("lower"),
+                      F.when(margin.isNotNull(), F.least(F.col("auc") + margin, F.lit(1.0))).alias("upper"))
+
+
 def roc_curve(points: DataFrame, by: Sequence[str] = ("model_id",),
               buckets_col: str = "bucket") -> DataFrame:
     """Kept ROC points numbered from 1, after a first point at +Infinity (point 0).

@@ -90,6 +90,36 @@ SELECT model_id, CAST(least(floor(score * 10 + 1e-12), 9) AS INTEGER) AS band, c
 FROM s WHERE score BETWEEN 0 AND 1 GROUP BY 1, 2
 """
 
+AUC_INTERVALS_SQL = """
+WITH s AS (
+  SELECT DISTINCT model_id, row_id, label, score FROM model_scores WHERE label IN (0, 1) AND isfinite(score)
+), sizes AS (
+  SELECT model_id, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives FROM s GROUP BY 1
+), c AS (
+  SELECT model_id, label, score, count(*) AS n FROM s GROUP BY ALL
+), placed AS (
+  SELECT a.model_id, a.label, a.score, a.n,
+         sum(b.n * CASE WHEN a.score = b.score THEN 0.5 WHEN (a.score > b.score) = (a.label = 1) THEN 1 ELSE 0 END) / sum(b.n) AS placement
+  FROM c a JOIN c b ON a.model_id = b.model_id AND a.label <> b.label GROUP BY ALL
+), spread AS (
+  SELECT model_id, label, sum(n * placement) / sum(n) AS mean, sum(n) AS n FROM placed GROUP BY ALL
+), variance AS (
+  SELECT model_id, label, any_value(m.mean) AS mean, sum(p.n * (placement - mean) ^ 2) / nullif(any_value(m.n) - 1, 0) / any_value(m.n) AS part
+  FROM placed p JOIN spread m USING (model_id, label) GROUP BY ALL
+), joined AS (
+  SELECT z.*, p.mean AS auc, CASE WHEN positives > 1 AND negatives > 1 THEN sqrt(p.part + q.part) END AS std_error
+  FROM sizes z LEFT JOIN variance p ON z.model_id = p.model_id AND p.label = 1 LEFT JOIN variance q ON z.model_id = q.model_id AND q.label = 0
+)
+SELECT *, CASE WHEN std_error IS NOT NULL THEN greatest(auc - 1.959964 * std_error, 0) END AS lower,
+       CASE WHEN std_error IS NOT NULL THEN least(auc + 1.959964 * std_error, 1) END AS upper
+FROM joined
+"""
+
+
+def auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confidence interval of each model trial's AUC, to see whether the best trial is better by more than luck."""
+    return m.auc_intervals(m.scored_rows(Inputs(spark, data_dir).model_scores))
+
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.roc_points(m.scored_rows(Inputs(spark, data_dir).model_scores))

@@ -14,7 +14,7 @@ JOBS = [
                   "class_counts", "class_weight", "null_counts", "describe_features", "column_medians",
                   "impute_median", "table_shape", "date_bounds", "head_tail"]),
     (eval_jobs, ["roc_auc", "roc_curve", "youden_threshold", "confusion_matrix", "classification_metrics",
-                 "evaluation_report", "score_calibration"]),
+                 "evaluation_report", "score_calibration", "auc_intervals"]),
     (ingest_jobs, ["ingest_rates", "upsert_rates", "ingest_articles", "ingest_macro"]),
     (news_jobs, ["parse_seen_date", "search_articles", "date_chunks", "capped_article_search", "sentiment_coverage"]),
     (macro_jobs, ["strip_timezone", "macro_end_of_period", "macro_growth_yoy", "macro_resample_daily",
