@@ -2,8 +2,9 @@
 
 Pages of one host come from one template. Aligning their structures gives a wrapper: a
 regular expression without alternatives over nested elements and text slots, in which
-mismatches have become optional (``?``) or repeated (``+``) parts. The wrapper tells which
-slots can belong to the article; each page's text is read from these.
+mismatches have become optional (``?``) or repeated (``+``) parts. Text that stays the same
+from page to page belongs to the template, text that changes fills a slot. The wrapper tells
+which slots can belong to the article; each page's text is read from these.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ AROUND_WORDS = frozenset("""ad ads adv advert adverts advertisement banner bread
     cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notices pagination popup promo
     promotion related replies reply share sharing sidebar social sponsor sponsored subscribe widget""".split())
 ARTICLES = ("article", "main")
+#: Pages of a host that must share a text at one place, at least, before it counts as part of the template.
+TEMPLATE_PAGES = 3
 
 _PART = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({CODE})(?=[\s/>])(?:[^>]*/>|[^>]*>.*?(?:</\1\s*>|\Z))"
@@ -102,10 +106,15 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
 
 def structure(page: str) -> Node:
     """Nested elements and text slots of one page; equal neighbours are one repeated node."""
+    return nested(blocks(page))
+
+
+def nested(found: Iterable[tuple[tuple[str, ...], str]]) -> Node:
+    """Blocks with their places as a tree."""
     root: Node = ["", "", []]
     stack: list[Node] = [root]
     last: tuple[str, ...] = ()
-    for path, text in blocks(page):
+    for path, text in found:
         if not text.strip():
             continue
         same = next((i for i, (a, b) in enumerate(zip(path, last)) if a != b), min(len(path), len(last)))
@@ -196,49 +205,97 @@ def host(url: str = "url") -> F.Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), _HOST, 1))
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per host of ``pages`` (url, html): host, n_pages, wrapper, places.
+def main_texts(found: Iterable[tuple[tuple[str, ...], str]]) -> tuple[bool, list[tuple[str, str]]]:
+    """Places and texts outside menus, adverts and the like: only those inside an article or main element if
+    there are any. The first value tells whether there are."""
+    texts = [(path, " ".join(html.unescape(text).split())) for path, text in found if not any(map(surrounds, path))]
+    texts = [(path, text) for path, text in texts if text]
+    inside = [(path, text) for path, text in texts if any(name in ARTICLES for name in path)]
+    return bool(inside), [(">".join(path), text) for path, text in inside or texts]
 
-    Every page takes part. Each task aligns its own pages first, so a host with many pages sends one
-    small structure per task.
+
+def text_key(place: str, text: str) -> int:
+    """A text at its place as a signed 64-bit number."""
+    return xxhash.xxh3_64_intdigest(f"{place}\n{text}") - 2**63
+
+
+def page_parts(pages: DataFrame) -> DataFrame:
+    """What each page of ``pages`` (host, html) adds to its host's wrapper.
+
+    Rows with ``nodes`` hold the aligned structure of ``n`` pages, of which ``plain`` have no article element,
+    with ``chars`` of text. Rows with ``key`` stand for a text of such a page, with its length in ``chars``.
     """
+    names = ["host", "n", "plain", "chars", "nodes", "key"]
+    schema = pa.schema(list(zip(names, [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64()])))
+
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list] = {}
-        shown = lambda: pa.RecordBatch.from_arrays([pa.array(list(known), pa.string()), pa.array([n for n, _ in known.values()], pa.int64()),
-                                                    pa.array([json.dumps(w) for _, w in known.values()], pa.string())], names=["host", "n", "nodes"])
+
+        def shown() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{"host": host, "n": n, "plain": plain, "chars": chars, "nodes": json.dumps(nodes)}
+                                               for host, (n, plain, chars, nodes) in known.items()], schema=schema)
+
         for batch in batches:
+            plain_texts = []
             for name, page in zip(batch["host"].to_pylist(), batch["html"]):
-                nodes = structure(page.as_py() or "")[2]
-                entry = known.setdefault(name, [0, nodes])
+                found = list(blocks(page.as_py() or ""))
+                nodes = nested(found)[2]
+                entry = known.setdefault(name, [0, 0, 0, nodes])
                 entry[0] += 1
-                entry[1] = align(entry[1], nodes)
+                entry[3] = align(entry[3], nodes)
+                marked, texts = main_texts(found)
+                if texts and not marked:
+                    entry[1] += 1
+                    entry[2] += sum(len(text) for _, text in texts)
+                    lengths = {text_key(*text): len(text[1]) for text in texts}
+                    plain_texts += [{"host": name, "key": key, "chars": chars} for key, chars in lengths.items()]
+            yield pa.RecordBatch.from_pylist(plain_texts, schema=schema)
             if len(known) > 10_000:
                 yield shown()
                 known = {}
         yield shown()
 
-    def merge(key: tuple[pa.Scalar, ...], groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, wrapper = 0, None
-        for batch in groups:
-            for count, nodes in zip(batch["n"].to_pylist(), batch["nodes"].to_pylist()):
-                nodes = json.loads(nodes)
-                n, wrapper = n + count, nodes if wrapper is None else align(wrapper, nodes)
-        yield pa.RecordBatch.from_pylist([{"host": key[0].as_py(), "n_pages": n, "wrapper": expression(wrapper),
-                                           "places": article_places(wrapper)}],
-                                         schema=pa.schema([("host", pa.string()), ("n_pages", pa.int64()), ("wrapper", pa.string()),
-                                                           ("places", pa.list_(pa.string()))]))
+    return pages.mapInArrow(local, "host string, n long, plain long, chars long, nodes string, key long")
 
-    found = pages.select(host().alias("host"), "html").mapInArrow(local, "host string, n long, nodes string")
-    return found.groupBy("host").applyInArrow(merge, "host string, n_pages long, wrapper string, places array<string>")
 
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """One wrapper per host of ``pages`` (url, html): host, n_pages, wrapper, places, template.
 
-def page_text(page: str | None, places: frozenset[str]) -> str:
+    Every page takes part. Each task aligns its own pages first, so a host with many pages sends one
+    small structure per task. ``template`` holds the keys of texts that at least half of a host's pages, and
+    no fewer than ``TEMPLATE_PAGES``, have at the same place. Only pages without an article element count there. If
+    such texts make up half of all text, the pages are copies of one another, and none is template text. Pages
+    without a url have no template in common.
+    """
+    def merge(key: tuple[pa.Scalar, ...], groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, plain, chars, wrapper = 0, 0, 0, None
+        for batch in groups:
+            n, plain, chars = (a + sum(batch[c].to_pylist()) for a, c in ((n, "n"), (plain, "plain"), (chars, "chars")))
+            for nodes in map(json.loads, batch["nodes"].to_pylist()):
+                wrapper = nodes if wrapper is None else align(wrapper, nodes)
+        yield pa.RecordBatch.from_pylist([{"host": key[0].as_py(), "n_pages": n, "plain": plain, "chars": chars,
+                                           "wrapper": expression(wrapper), "places": article_places(wrapper)}],
+                                         schema=pa.schema([("host", pa.string()), ("n_pages", pa.int64()), ("plain", pa.int64()),
+                                                           ("chars", pa.int64()), ("wrapper", pa.string()), ("places", pa.list_(pa.string()))]))
+
+    parts = stored(page_parts(pages.select(host().alias("host"), "html")), "page_parts")
+    wrappers = stored(parts.where("nodes IS NOT NULL").drop("key").groupBy("host").applyInArrow(
+        merge, "host string, n_pages long, plain long, chars long, wrapper string, places array<string>"), "host_wrappers")
+    # each text is on half of the pages, so a host has no more of them than two pages hold
+    shared = (parts.where("key IS NOT NULL AND host != ''").groupBy("host", "key")
+              .agg(F.count("*").alias("on_pages"), F.sum("chars").alias("shared_chars")).where(F.col("on_pages") >= TEMPLATE_PAGES)
+              .join(wrappers.select("host", "plain", "chars"), "host").where("2 * on_pages >= plain")
+              .groupBy("host").agg(F.collect_list("key").alias("template"), F.sum("shared_chars").alias("shared_chars"),
+                                   F.first("chars").alias("all_chars")).where("2 * shared_chars < all_chars"))
+    return wrappers.join(shared.select("host", "template"), "host", "left").select(
+        "host", "n_pages", "wrapper", "places", F.coalesce("template", F.array().cast("array<long>")).alias("template"))
+
+
+def page_text(page: str | None, places: frozenset[str], template: frozenset[int] = frozenset()) -> str:
     """The article's blocks, joined by single spaces: those inside an article or main element if the
-    page has any with text, else all in ``places``."""
-    found = [(path, " ".join(html.unescape(text).split())) for path, text in blocks(page or "") if ">".join(path) in places]
-    found = [(path, text) for path, text in found if text]
-    inside = [text for path, text in found if any(name in ARTICLES for name in path)]
-    return " ".join(inside or [text for _, text in found])
+    page has any with text, else all in ``places`` whose text isn't part of the ``template``."""
+    marked, texts = main_texts(blocks(page or ""))
+    return " ".join(text for place, text in texts if place in places and (marked or not template or text_key(place, text) not in template))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -248,14 +305,15 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     a row; other columns are ignored.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
-    wrappers = stored(infer_wrappers(pages).select("host", "places"), "wrappers")
+    wrappers = stored(infer_wrappers(pages).select("host", "places", "template"), "wrappers")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [page_text(page.as_py(), frozenset(places)) for page, places in zip(batch["html"], batch["places"].to_pylist())]
+            texts = [page_text(page.as_py(), frozenset(places), frozenset(template)) for page, places, template
+                     in zip(batch["html"], batch["places"].to_pylist(), batch["template"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()),
                                               pa.array(map(len, texts), pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
     # wrappers of few hosts are broadcast, by the size of their table
-    return (pages.withColumn("host", host()).join(wrappers, "host").select("page_id", "url", "html", "places")
+    return (pages.withColumn("host", host()).join(wrappers, "host").select("page_id", "url", "html", "places", "template")
             .mapInArrow(read, "page_id long, url string, text string, n_chars long"))

@@ -58,3 +58,19 @@ def test_hidden_elements_end_where_they_should():
              "a<script>x<p>x": "a", "a<textarea><!-- x</textarea>b": "ab", "a<select><option>x<option>x</select>b": "ab"}
     assert {page: read_together(page)[0] for page in pages} == pages
     assert read_together("<button><iframe>" * 20_000 + "a") == ["a"]
+
+
+def test_template_text_is_told_from_slots_without_class_names(spark):
+    """Compared with counting each text of a host by brute force."""
+    notice, story = "We value your privacy", "<div><p>Story {0} begins here, at some length</p><p>and so ends story {0}</p></div>"
+    page = f"<body><div class='x1'>{notice}</div>{story}<div>All rights reserved</div></body>"
+    rows = [(i, "http://a.example/", page.format(i)) for i in range(5)] + [(5, "http://a.example/", f"<div>odd</div><article>{notice}</article>")]
+    rows += [(i, "http://copies.example/", page.format(0)) for i in range(10, 14)]  # copies show no template
+    rows += [(i, "http://two.example/", page.format(i)) for i in range(20, 22)] + [(i, None, page.format(i)) for i in range(30, 34)]
+    out = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    bare = {i: read_together(html)[0] for i, _, html in rows}
+    for i in range(5):
+        texts = [f"Story {i} begins here, at some length", f"and so ends story {i}"]
+        assert out[i] == " ".join(texts) and bare[i] == " ".join([notice, *texts, "All rights reserved"])
+    assert {i: t for i, t in out.items() if i >= 5} == {i: t for i, t in bare.items() if i >= 5}
+    assert out[5] == notice
