@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Rows that the k-means starts are drawn from at most, and steps taken on these alone.
 START_ROWS, SAMPLE_STEPS = 20_000, 30
+# Points near a border between clusters that a pass of k-means brings along per start, about.
+BORDER_POINTS = 5_000
 
 # Model-ready inputs of scaling and PCA (the label is excluded), in the
 # order the standardized columns are listed.
@@ -109,47 +111,77 @@ def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.nda
     return far.argmin(1), far.min(1)
 
 
-def fixed_points(points: DataFrame, starts: list[np.ndarray]) -> list[tuple[np.ndarray, float]]:
+def safe_move(sample: np.ndarray, centers: np.ndarray, share: float) -> float:
+    """How far centres may move so that only about this share of all points can change its cluster."""
+    far = np.sort(np.stack([np.sqrt(((sample - c) ** 2).sum(1)) for c in centers], 1), 1)
+    gaps = np.sort(far[:, 1] - far[:, 0]) / 2
+    # below a hundred points of the sample, the share grows in proportion to the move
+    at = min(max(share, 100 / len(gaps)), 1.0)
+    return float(gaps[int(at * (len(gaps) - 1))] * min(share / at, 1.0))
+
+
+def fixed_points(points: DataFrame, starts: list[np.ndarray], sample: np.ndarray, rows: int,
+                 border_points: int = BORDER_POINTS) -> list[tuple[np.ndarray, float]]:
     """Final centres and cost of each start, once no point changes its cluster any more.
 
-    A step is one pass that sends a row per start, cluster and batch of points into a sum. A cluster that
-    becomes empty goes on from the point farthest from its centre.
+    A pass over all ``rows`` points serves many steps. While no centre has moved farther than ``safe_move``, only
+    points near a border between clusters can change sides. All others are summed up per cluster; about
+    ``border_points`` different ones per start come along, and the steps are taken on these. ``sample`` serves only to
+    choose that distance. A cluster that becomes empty goes on from the point farthest from its centre.
     """
     cols, k = points.columns, len(starts[0])
-    now, before, done = dict(enumerate(starts)), {}, []
+    sums = [f"sum_{c}" for c in range(len(cols))]
+    schema = pa.schema([("start", pa.int32()), ("cluster", pa.int32()), ("point", pa.list_(pa.float64())), ("n", pa.int64()),
+                        ("squares", pa.float64()), ("far", pa.float64()), ("farthest", pa.list_(pa.float64())), *((c, pa.float64()) for c in sums)])
+    now, done = dict(enumerate(starts)), []
     while now:
-        def step(batches: Iterator[pa.RecordBatch], now=now, before=before) -> Iterator[pa.RecordBatch]:
+        moves = {i: safe_move(sample, centers, border_points / max(rows, 1)) for i, centers in now.items()}
+
+        def step(batches: Iterator[pa.RecordBatch], now=now, moves=moves) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 x = np.column_stack([c.to_numpy() for c in batch.columns]) if len(batch) else np.zeros((0, len(cols)))
                 out = []
                 for i, centers in now.items():
-                    own, far = nearest(x, centers)
-                    moved = own != nearest(x, before[i])[0] if i in before else np.ones(len(x), bool)
+                    far = np.stack([((x - c) ** 2).sum(1) for c in centers], 1)
+                    own, least = far.argmin(1), np.sqrt(np.sort(far, 1)[:, :2])
+                    border = least[:, 1] - least[:, 0] <= 2 * moves[i] * (1 + 1e-9) + 1e-9
                     for j in np.unique(own).tolist():
-                        at = np.flatnonzero(own == j)
-                        out.append({"start": i, "cluster": j, "n": len(at), "moved": int(moved[at].sum()), "cost": far[at].sum(),
-                                    "far": far[at].max(), "farthest": x[at[far[at].argmax()]].tolist(),
-                                    **{f"sum_{c}": v for c, v in enumerate(x[at].sum(0))}})
+                        at, inner = np.flatnonzero(own == j), np.flatnonzero((own == j) & ~border)
+                        top = at[least[at, 0].argmax()]
+                        out.append({"start": i, "cluster": j, "n": len(inner), "squares": (x[at] ** 2).sum(), "far": least[top, 0],
+                                    "farthest": x[top].tolist(), **dict(zip(sums, x[inner].sum(0)))})
+                    different, n = np.unique(x[border], axis=0, return_counts=True)
+                    out += [{"start": i, "cluster": -1, "point": point, "n": count} for point, count in zip(different.tolist(), n.tolist())]
                 yield pa.RecordBatch.from_pylist(out, schema=schema)
 
-        schema = pa.schema([("start", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()), ("moved", pa.int64()), ("cost", pa.float64()),
-                            ("far", pa.float64()), ("farthest", pa.list_(pa.float64())), *((f"sum_{c}", pa.float64()) for c in range(len(cols)))])
-        sums = [F.sum(f"sum_{c}").alias(f"sum_{c}") for c in range(len(cols))]
-        rows = (points.mapInArrow(step, "start int, cluster int, n long, moved long, cost double, far double, farthest array<double>, "
-                                  + ", ".join(f"sum_{c} double" for c in range(len(cols))))
-                .groupBy("start", "cluster").agg(F.sum("n").alias("n"), F.sum("moved").alias("moved"), F.sum("cost").alias("cost"),
-                                                 F.max(F.struct("far", "farthest")).alias("far"), *sums).collect())
+        found = (points.mapInArrow(step, "start int, cluster int, point array<double>, n long, squares double, far double, farthest array<double>, "
+                                   + ", ".join(f"{c} double" for c in sums))
+                 .groupBy("start", "cluster", "point").agg(F.sum("n").alias("n"), F.sum("squares").alias("squares"),
+                                                           F.max(F.struct("far", "farthest")).alias("far"), *[F.sum(c).alias(c) for c in sums])
+                 .toArrow().to_pylist())
         following = {}
         for i, centers in now.items():
-            own = {r.cluster: r for r in rows if r.start == i}
-            means = np.array([[own[j][f"sum_{c}"] / own[j].n for c in range(len(cols))] if j in own else centers[j] for j in range(k)])
-            if len(own) == k and not sum(r.moved for r in own.values()):
-                done.append((means, sum(r.cost for r in own.values())))
-                continue
-            if len(own) < k:
-                means[next(j for j in range(k) if j not in own)] = max(own.values(), key=lambda r: r.far.far).far.farthest
-            following[i] = means
-        now, before = following, {i: c for i, c in now.items() if i in following}
+            inner = [r for r in found if r["start"] == i and r["cluster"] >= 0]
+            edge = [r for r in found if r["start"] == i and r["cluster"] < 0]
+            base_n, base = np.zeros(k), np.zeros((k, len(cols)))
+            for r in inner:
+                base_n[r["cluster"]], base[r["cluster"]] = r["n"], [r[c] for c in sums]
+            x, weights = np.array([r["point"] for r in edge]).reshape(-1, len(cols)), np.array([r["n"] for r in edge], float)
+            begun, before = centers, None
+            while True:
+                own = nearest(x, centers)[0]
+                if before is not None and (own == before).all():
+                    done.append((centers, sum(r["squares"] for r in inner) - float((n * (centers ** 2).sum(1)).sum())))
+                    break
+                n = base_n + np.bincount(own, weights, k)
+                total = base + np.stack([np.bincount(own, weights * x[:, c], k) for c in range(len(cols))], 1)
+                before, centers = own, np.where(n[:, None] > 0, total / np.maximum(n, 1)[:, None], centers)
+                if not n.all():
+                    centers[int(n.argmin())] = max((r["far"] for r in inner), key=lambda far: far["far"])["farthest"]
+                if not n.all() or np.sqrt(((centers - begun) ** 2).sum(1)).max() > moves[i]:
+                    following[i] = centers
+                    break
+        now = following
     return done
 
 
@@ -164,18 +196,19 @@ class Regimes:
 
     @classmethod
     def fit(cls, df: DataFrame, cols: Sequence[str], k: int = 3, starts: int = 10, seed: int = 42) -> "Regimes":
-        """Each start begins with k-means++ centres on a bounded sample; all starts share one pass over the rows
-        per step. Raises ValueError if the rows have fewer than ``k`` different points."""
+        """Each start begins with k-means++ centres on a bounded sample; all starts share the passes over the
+        rows. Raises ValueError if the rows have fewer than ``k`` different points."""
         cols = list(cols)
         points = df.select(*[F.col(c).cast("double") for c in cols]).persist()
         try:
-            share = min(1.0, 2 * START_ROWS / max(points.count(), 1))
+            rows = points.count()
+            share = min(1.0, 2 * START_ROWS / max(rows, 1))
             sample = np.array(points.sample(share, seed).limit(START_ROWS).collect(), dtype=float).reshape(-1, len(cols))
             if len(np.unique(sample, axis=0)) < k:
                 sample = np.array(points.distinct().limit(START_ROWS).collect(), dtype=float).reshape(-1, len(cols))
             if len(np.unique(sample, axis=0)) < k:
                 raise ValueError(f"k-means needs at least {k} different points")
-            fits = fixed_points(points, [plus_plus(sample, k, seed + i) for i in range(starts)])
+            fits = fixed_points(points, [plus_plus(sample, k, seed + i) for i in range(starts)], sample, rows)
         finally:
             points.unpersist()
         centers, cost = min(fits, key=lambda fit: fit[1])

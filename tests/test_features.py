@@ -61,3 +61,18 @@ def test_kmeans_is_a_fixed_point(scaled):
         assert len(members) > 0
         assert np.allclose(members.mean(axis=0), centers[j], atol=1e-9)
     assert list(centers[:, 0]) == sorted(centers[:, 0])
+
+
+def test_kmeans_steps_on_border_points_end_at_a_fixed_point(spark):
+    """Many passes, as only some points come along in each; one point holds a third of all rows."""
+    rng = np.random.default_rng(1)
+    x = np.vstack([rng.normal(size=(4000, 2)), np.tile([[0.3, 0.1]], (2000, 1))])
+    points = spark.createDataFrame(x.tolist(), "a double, b double").repartition(4).persist()
+    starts = [x[:3] + 0.01 * np.arange(6).reshape(3, 2), np.array([[0.0, 0], [0.1, 0], [90, 90]])]  # the last centre has no points
+    fits = feat.fixed_points(points, starts, x[:1000], len(x), border_points=300)
+    assert len(fits) == 2
+    for centers, cost in fits:
+        own, far = feat.nearest(x, centers)
+        assert np.allclose(centers, [x[own == j].mean(0) for j in range(3)], atol=1e-9)
+        assert cost == pytest.approx(far.sum())
+    points.unpersist()
