@@ -9,7 +9,7 @@ conversations the one with the smallest id stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -47,6 +47,12 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return whole.join(longer, ["n_turns", "h1", "h2"], "left_anti").select("conv_id", "n_turns", "n_copies")
 
 
+def escaped(text: Column) -> Column:
+    """Text in which ``<|`` can't begin a mark: it becomes ``<\\|``, and ``<\\|`` gets one more backslash, so
+    that taking one away gives the text back."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
 def render_conversations(turns: DataFrame) -> DataFrame:
     """One training text per maximal conversation: conv_id, n_turns, n_copies, text.
 
@@ -54,14 +60,15 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     ``turn``, split by newlines. Repeated rows count once. Turns with the same number are both
     kept, in a fixed order. A null role renders as ``unknown``, a null text as empty, and a null
     turn number goes last. Rows without a conv_id belong to no conversation and are left out.
-    An empty table gives an empty result; columns other than the four are ignored.
+    Marks inside a text are escaped, so no text can pass for a turn of its own. An empty table gives
+    an empty result; columns other than the four are ignored.
     """
     turns = turns.select("conv_id", "turn", "role", "text").where(F.col("conv_id").isNotNull())
     kept = maximal_conversations(turns)
     turn = F.struct(F.col("turn").isNull().alias("late"), "turn",
                     F.xxhash64(F.col("role").isNull(), "role", F.col("text").isNull(), "text").alias("a"),
-                    F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"),
-                             F.coalesce("text", F.lit("")), F.lit("<|end|>")).alias("shown"))
+                    F.concat(F.lit("<|"), escaped(F.coalesce("role", F.lit("unknown"))), F.lit("|>\n"),
+                             escaped(F.coalesce("text", F.lit(""))), F.lit("<|end|>")).alias("shown"))
     texts = (turns.join(kept.select("conv_id"), "conv_id", "left_semi")
              .groupBy("conv_id")
              .agg(F.array_sort(F.collect_set(turn)).alias("turns"))
