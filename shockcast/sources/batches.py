@@ -29,7 +29,7 @@ class CollectedBatches:
     """The table ``name`` in ``store``: all readable batches, repeated rows included, with their ``batch`` date."""
 
     def __init__(self, store: TableStore, name: str, schema: StructType):
-        self.store, self.name, self.schema = store, name, schema
+        self.store, self.name, self.schema = store, name, StructType([*schema])  # a copy: StructType.add changes its object
 
     def collect(self, batches: Mapping[datetime.date, str]) -> DataFrame:
         """Land the files of each batch (by date) and return the :meth:`report`.
