@@ -8,17 +8,19 @@ landed article table:
 * each title yields the currency-pair shaped substrings it contains, and a
   join on (keyword, language) replaces a per-series scan;
 * of the copies that a search finds under one url only the smallest id counts;
-* the 250-per-chunk cap is applied per keyword and day first, so an article
-  meets only the series and chunks that may keep it.
+* the 250-per-chunk cap is worked out from the number of articles per keyword
+  and day, so an article meets only the series and chunks that keep it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shockcast.functions.dates import chunk_index, parse_seen_date
-from shockcast.operators.ranking import top_k_per_group
+from shockcast.session import materialize
 
 CHUNK_DAYS = 31
 CHUNK_SPAN = 30
@@ -120,34 +122,51 @@ def first_hits(hits: DataFrame) -> DataFrame:
     return days.withColumn("several", other_days).select("kw", "lang", "date", "ukey", "several", "r.article_id", "r.title")
 
 
-def capped_candidates(hits: DataFrame, plan: DataFrame, n: int = PER_CHUNK, salts: int = 64) -> DataFrame:
-    """series_id, chunk, article_id, date, title: for every series the articles that can be among the ``n`` latest of a chunk.
+def daily_candidates(hits: DataFrame, n: int = PER_CHUNK) -> DataFrame:
+    """kw, lang, date, ukey, article_id, title: of each search and day the ``n`` smallest ids, as no chunk keeps more of one day.
+
+    A url seen on several days counts once, on a day that depends on the series' dates, so these few rows skip the
+    cap. Only they have a ``ukey``.
+    """
+    rows = first_hits(hits).withColumn("ukey", F.when(F.col("several"), F.col("ukey"))).drop("several")
+    place = F.row_number().over(Window.partitionBy("kw", "lang", "date", "ukey").orderBy("article_id"))
+    return rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
+
+
+def capped_candidates(hits: DataFrame, plan: DataFrame, n: int = PER_CHUNK,
+                      describe: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """series_id, chunk, date, kept: for every series and day the articles among the ``n`` latest of their chunk.
+
+    ``kept`` is an array of structs in the order of ``article_id``. ``describe`` gets the candidates once, before they meet any
+    series, and may replace their title by another column, such as a score.
 
-    The cap is applied before articles meet series. No chunk keeps more than the ``n`` smallest ids of one day,
-    nor any of a day that ``n`` later articles follow. A url seen on several days counts once, on a day that
-    depends on the series' dates, so these few rows skip the cap.
+    Series only meet the number of articles found on each day. This tells how many of a day they keep, and each day's
+    list is then cut to that length, so no article is copied to a series before it is known to be kept.
     """
-    firsts = first_hits(hits)
-    daily = top_k_per_group(firsts.where(~F.col("several")), ["kw", "lang", "date"], [F.col("article_id").asc()], n,
-                            salt_col="article_id", salts=salts).drop("rank", "several", "ukey")
+    found = materialize(describe(daily_candidates(hits, n)))
+    article = F.struct("article_id", *[c for c in found.columns if c not in ("kw", "lang", "date", "ukey", "article_id")])
+    search, once = ["kw", "lang", "date"], found.where("ukey IS NULL")
     during = F.col("date").between(F.col("first_date"), F.col("last_date"))
-    chunk = chunk_index("date", "first_date").alias("chunk")
-    counts = daily.groupBy("kw", "lang", "date").agg(F.count(F.lit(1)).alias("found"))
+    place = ["series_id", chunk_index("date", "first_date").alias("chunk"), *search]
+    # urls seen on several days, each on the day that counts for the series
+    moved = (found.where("ukey IS NOT NULL").join(plan, ["kw", "lang"]).where(during).groupBy("series_id", "ukey")
+             .agg(F.min(F.struct(article.alias("own"), *place[1:])).alias("r")).select("series_id", "r.*"))
+    counts = once.groupBy(*search).agg(F.count(F.lit(1)).alias("found"))
+    days = counts.join(plan, ["kw", "lang"]).where(during).select(*place, "found")
     later = Window.partitionBy("series_id", "chunk").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    days = (counts.join(plan, ["kw", "lang"]).where(during).select("series_id", chunk, "kw", "lang", "date", "found")
-            .withColumn("later", F.coalesce(F.sum("found").over(later), F.lit(0))).where(F.col("later") < n)
-            .select("series_id", "chunk", "kw", "lang", "date"))
-    cols = ["series_id", "chunk", "article_id", "date", "title"]
-    moved = (firsts.where("several").join(plan, ["kw", "lang"]).where(during)
-             .groupBy("series_id", "ukey").agg(F.min(F.struct("article_id", "date", "title", chunk)).alias("r"))
-             .select("series_id", "r.*"))
-    return days.join(daily, ["kw", "lang", "date"]).select(*cols).unionByName(moved.select(*cols))
+    room = (days.unionByName(moved, allowMissingColumns=True).repartition("series_id", "chunk").groupBy("series_id", "chunk", *search)
+            .agg(F.coalesce(F.max("found"), F.lit(0)).alias("found"), F.array_sort(F.collect_list("own")).alias("own"))
+            .withColumn("room", n - F.coalesce(F.sum(F.col("found") + F.size("own")).over(later), F.lit(0)))
+            .where("room > 0").withColumn("room", F.col("room").cast("int")).drop("found"))
+    lists = once.groupBy(*search).agg(F.array_sort(F.collect_list(article)).alias("shared"))
+    both = (F.when(F.size("own") == 0, F.col("shared")).when(F.col("shared").isNull(), F.col("own"))
+            .otherwise(F.array_sort(F.concat("shared", "own"))))
+    return room.join(lists, search, "left").select("series_id", "chunk", "date", F.slice(both, 1, F.col("room")).alias("kept"))
 
 
 def capped_search(articles: DataFrame, bounds: DataFrame, instruments: DataFrame,
                   n: int = PER_CHUNK) -> DataFrame:
     """The news request loop as one scan: ``series_id, chunk, article_id, date, title``."""
     plan = search_plan(bounds, instruments)
-    cands = capped_candidates(keyword_hits(articles, plan), plan, n)
-    kept = top_k_per_group(cands, ["series_id", "chunk"], [F.col("date").desc(), F.col("article_id").asc()], n, salt_col="article_id", salts=8)
-    return kept.select("series_id", "chunk", "article_id", "date", "title")
+    kept = capped_candidates(keyword_hits(articles, plan), plan, n)
+    return kept.select("series_id", "chunk", "date", F.inline("kept")).select("series_id", "chunk", "article_id", "date", "title")

@@ -113,11 +113,14 @@ def daily_sentiment_frame(spark: SparkSession, data_dir: str, price_rows: DataFr
     """Daily mean sentiment of each series' capped keyword search."""
     t = Inputs(spark, data_dir)
     px = price_rows if price_rows is not None else prices(spark, data_dir)
-    kept = news.capped_search(t.articles, prof.date_bounds(px), t.instruments)
-    scored = sent.score_headlines(kept, ["series_id", "chunk", "article_id"], t.lexicon, t.modifiers)
-    dated = scored.join(kept.select("series_id", "chunk", "article_id", "date"),
-                        ["series_id", "chunk", "article_id"])
-    return sent.daily_mean(dated)
+    plan = news.search_plan(prof.date_bounds(px), t.instruments)
+
+    def scored(found: DataFrame) -> DataFrame:
+        return sent.score_headlines(found, [c for c in found.columns if c != "title"], t.lexicon, t.modifiers)
+
+    days = news.capped_candidates(news.keyword_hits(t.articles, plan), plan, describe=scored)
+    total = F.aggregate("kept", F.lit(0.0), lambda so_far, article: so_far + article.compound)
+    return days.select("series_id", "date", (total / F.size("kept")).alias("sentiment"), F.size("kept").cast("long").alias("articles"))
 
 
 def daily_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,14 +62,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once to the shared checkpoint folder and read it back.
 
-    The rows are persisted first so the checkpoint write reads them back
-    instead of computing the plan a second time.
+    Later steps read only the columns that they need and never compute the
+    plan again, also after losing an executor.
     """
-    checkpoint_dir(df.sparkSession)
-    held = df.persist()
-    try:
-        return held.checkpoint(eager=True)
-    finally:
-        held.unpersist()
+    path = scratch_path(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Splits, drift and correlations on small tables, checked against NumPy; sentiment jobs by their laws."""
 
 import datetime as dt
+import random
 
 import numpy as np
 import pytest
@@ -74,6 +75,32 @@ def test_cap_before_series(spark):
     assert [r.article_id for r in kept if r.chunk == 1] == [6000]
 
 
+def test_series_meet_days_not_articles(spark):
+    """Made-up articles, some urls on several days: a series gets one row per day, with the articles that a plain search keeps."""
+    rng, first = random.Random(3), dt.date(2024, 1, 1)
+    day = [rng.randrange(70) for _ in range(900)]
+    url = [None if i % 9 == 0 else f"u{rng.randrange(600)}" for i in range(900)]
+    articles = spark.createDataFrame([(i, url[i], f"EUR/USD {i}", f"{first + dt.timedelta(day[i]):%Y%m%d}", "eng") for i in range(900)],
+                                     "article_id long, url string, title string, seendate string, language string")
+    windows = {f"S{i}": (i, 70 - 2 * i) for i in range(12)}
+    plan = spark.createDataFrame([(s, "eur/usd", "eng", first + dt.timedelta(a), first + dt.timedelta(b)) for s, (a, b) in windows.items()],
+                                 "series_id string, kw string, lang string, first_date date, last_date date")
+    got = {}
+    rows = news.capped_candidates(news.keyword_hits(articles, plan), plan, 40).collect()
+    for r in rows:
+        got.setdefault((r.series_id, r.chunk), []).extend((r.date, a.article_id, a.title) for a in r.kept)
+    assert len(rows) == len({(r.series_id, r.date) for r in rows})
+    expected = {}
+    for s, (a, b) in windows.items():
+        inside, seen = [i for i in range(900) if a <= day[i] <= b], set()
+        for i in inside:
+            if url[i] is None or url[i] not in seen:
+                seen.add(url[i])
+                expected.setdefault((s, (day[i] - a) // 31), []).append((first + dt.timedelta(day[i]), i, f"EUR/USD {i}"))
+    latest = lambda found: sorted(found, key=lambda r: (-r[0].toordinal(), r[1]))
+    assert {k: latest(v) for k, v in got.items()} == {k: latest(v)[:40] for k, v in expected.items()}
+
+
 def test_scan_of_an_unlisted_series(spark):
     rates = spark.createDataFrame([("X", dt.date(2024, 1, 1), 2.0, dt.datetime(2024, 1, 2))], "series_id string, date date, rate double, loaded_at timestamp")
     none = spark.createDataFrame([], "series_id string, invert boolean, start_date date")
