@@ -37,6 +37,8 @@ PART_ROWS, PART_QUERIES = 2048, 4096
 BLOCK_COLUMNS, SLACK = 16, 2.1
 #: Queries compared with a part of a list at once, and the share of pairs left from which these are read one by one.
 TILE_QUERIES, FEW_LEFT = 128, 1 / 16
+#: Rows at most that a task holds at once while it copies queries to their lists.
+PLACED_ROWS = 65_536
 
 
 @dataclass
@@ -106,6 +108,20 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray, k: int) -> np.ndarr
     return out
 
 
+def placed(batch: pa.RecordBatch, ids: str, index: Index, probes: int) -> Iterator[pa.RecordBatch]:
+    """A row for each vector and each of its ``probes`` nearest lists, in batches of about ``PLACED_ROWS``."""
+    rows = max(1, PLACED_ROWS // probes)
+    for begin in range(0, len(batch), rows):
+        part = batch.slice(begin, rows)
+        x = rows_of(part["vector"])
+        points = np.column_stack([x, np.zeros(len(x))]) if probes > 1 else index.lifted(x)
+        near = nearest_centres(points, index.centres, probes)
+        at = pa.array(np.repeat(np.arange(len(x)), near.shape[1]))
+        place = np.tile(np.arange(near.shape[1], dtype=np.int32), len(x))
+        yield pa.RecordBatch.from_arrays([pa.array(near.ravel()), pa.array(place), part[ids].take(at), part["vector"].take(at)],
+                                         names=["list", "place", ids, "vector"])
+
+
 def scan(queries: np.ndarray, vectors: np.ndarray, floors: np.ndarray, index: Index, k: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Pairs of queries and vectors with their scores: each query's ``k`` nearest vectors that reach its floor, and ties.
 
@@ -166,14 +182,7 @@ def nearest_vectors(vectors: DataFrame, every: int, k: int = NEAREST) -> DataFra
     def listed(ids: str, probes: int):
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                if len(batch):
-                    x = rows_of(batch["vector"])
-                    points = np.column_stack([x, np.zeros(len(x))]) if probes > 1 else index.lifted(x)
-                    near = nearest_centres(points, index.centres, probes)
-                    at = pa.array(np.repeat(np.arange(len(x)), near.shape[1]))
-                    place = np.tile(np.arange(near.shape[1], dtype=np.int32), len(x))
-                    yield pa.RecordBatch.from_arrays([pa.array(near.ravel()), pa.array(place), batch[ids].take(at), batch["vector"].take(at)],
-                                                     names=["list", "place", ids, "vector"])
+                yield from placed(batch, ids, index, probes)
         return assign
 
     held = stored(distinct.select("class", "vector").mapInArrow(listed("class", 1), "list long, place int, class long, vector binary"), "lists")

@@ -1,6 +1,7 @@
 import numpy as np
+import pyarrow as pa
 
-from shockcast.llm.vector_search import nearest_vectors
+from shockcast.llm.vector_search import PLACED_ROWS, Index, nearest_vectors, placed
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score double"
 
@@ -42,3 +43,13 @@ def test_few_and_no_vectors(spark):
     two = spark.createDataFrame([(0, [1.0], 0, 0.0), (1, [2.0], 0, 0.0)], SCHEMA)
     assert [tuple(r) for r in nearest_vectors(two, every=2).collect()] == [(0, 1, 1, 2.0)]
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), every=2).count() == 0
+
+
+def test_copies_for_many_lists_come_in_small_batches():
+    rng = np.random.default_rng(4)
+    x, index = rng.normal(size=(300, 4)).astype("<f4"), Index(rng.normal(size=(1000, 5)), np.eye(5), 100.0)
+    batch = pa.RecordBatch.from_pydict({"query": list(range(300)), "vector": [v.tobytes() for v in x]})
+    parts = list(placed(batch, "query", index, 700))
+    assert max(map(len, parts)) <= PLACED_ROWS
+    rows = pa.Table.from_batches(parts)
+    assert len(set(zip(rows["query"].to_pylist(), rows["list"].to_pylist()))) == len(rows) == 300 * 700
