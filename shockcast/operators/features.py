@@ -17,10 +17,10 @@ from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows that the k-means starts are drawn from at most, and steps taken on these alone.
-START_ROWS, SAMPLE_STEPS = 20_000, 30
+# Rows that the k-means starts are drawn from at most, and steps taken on these alone at most.
+START_ROWS, SAMPLE_STEPS = 20_000, 1000
 # Points near a border between clusters that a pass of k-means brings along per start, about.
-BORDER_POINTS = 5_000
+BORDER_POINTS = 50_000
 
 # Model-ready inputs of scaling and PCA (the label is excluded), in the
 # order the standardized columns are listed.
@@ -99,10 +99,13 @@ def plus_plus(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
     while len(centers) < k:
         far = ((sample[:, None] - centers) ** 2).sum(2).min(1)
         centers = np.vstack([centers, sample[rng.choice(len(sample), p=far / far.sum())]])
+    before = None
     for _ in range(SAMPLE_STEPS):
-        own = ((sample[:, None] - centers) ** 2).sum(2).argmin(1)
-        centers = np.array([sample[own == j].mean(0) if (own == j).any() else centers[j] for j in range(k)])
-    return centers
+        own = nearest(sample, centers)[0]
+        if before is not None and (own == before).all():
+            break
+        before, centers = own, np.array([sample[own == j].mean(0) if (own == j).any() else centers[j] for j in range(k)])
+    return centers[np.lexsort(centers.T[::-1])]
 
 
 def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,62 +129,73 @@ def fixed_points(points: DataFrame, starts: list[np.ndarray], sample: np.ndarray
 
     A pass over all ``rows`` points serves many steps. While no centre has moved farther than ``safe_move``, only
     points near a border between clusters can change sides. All others are summed up per cluster; about
-    ``border_points`` different ones per start come along, and the steps are taken on these. ``sample`` serves only to
-    choose that distance. A cluster that becomes empty goes on from the point farthest from its centre.
+    ``border_points`` per start come along, and the steps are taken on these until they settle. If a centre has then moved
+    farther, another pass goes on from there; as each step lowers the cost, this ends. ``sample`` serves only to
+    choose that distance. A cluster that becomes empty goes on from the point farthest from its centre. Starts that
+    meet at the same centres go on as one.
     """
     cols, k = points.columns, len(starts[0])
-    sums = [f"sum_{c}" for c in range(len(cols))]
-    schema = pa.schema([("start", pa.int32()), ("cluster", pa.int32()), ("point", pa.list_(pa.float64())), ("n", pa.int64()),
-                        ("squares", pa.float64()), ("far", pa.float64()), ("farthest", pa.list_(pa.float64())), *((c, pa.float64()) for c in sums)])
-    now, done = dict(enumerate(starts)), []
+    names = [f"x{c}" for c in range(len(cols))]
+    schema = pa.schema([("start", pa.int32()), ("kind", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()), ("cost", pa.float64()),
+                        *((c, pa.float64()) for c in names)])
+    border_row, sum_row, far_row = range(3)
+    now, done = {c.tobytes(): c for c in starts}, []
     while now:
-        moves = {i: safe_move(sample, centers, border_points / max(rows, 1)) for i, centers in now.items()}
+        fits = [(centers, safe_move(sample, centers, border_points / max(rows, 1))) for centers in now.values()]
 
-        def step(batches: Iterator[pa.RecordBatch], now=now, moves=moves) -> Iterator[pa.RecordBatch]:
+        def step(batches: Iterator[pa.RecordBatch], fits=fits) -> Iterator[pa.RecordBatch]:
+            def table(i: int, kind: int, cluster: np.ndarray, n: np.ndarray, cost: np.ndarray, x: np.ndarray) -> pa.RecordBatch:
+                columns = [np.full(len(x), i), np.full(len(x), kind), cluster, n, cost, *x.T]
+                return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(columns, schema)], schema=schema)
+
+            inner, sums, squares = np.zeros((len(fits), k)), np.zeros((len(fits), k, len(cols))), np.zeros((len(fits), k))
+            most, farthest = np.full((len(fits), k), -1.0), np.zeros((len(fits), k, len(cols)))
             for batch in batches:
-                x = np.column_stack([c.to_numpy() for c in batch.columns]) if len(batch) else np.zeros((0, len(cols)))
-                out = []
-                for i, centers in now.items():
+                if not len(batch):
+                    continue
+                x = np.column_stack([c.to_numpy() for c in batch.columns])
+                length = (x ** 2).sum(1)
+                for i, (centers, move) in enumerate(fits):
                     far = np.stack([((x - c) ** 2).sum(1) for c in centers], 1)
-                    own, least = far.argmin(1), np.sqrt(np.sort(far, 1)[:, :2])
-                    border = least[:, 1] - least[:, 0] <= 2 * moves[i] * (1 + 1e-9) + 1e-9
-                    for j in np.unique(own).tolist():
-                        at, inner = np.flatnonzero(own == j), np.flatnonzero((own == j) & ~border)
-                        top = at[least[at, 0].argmax()]
-                        out.append({"start": i, "cluster": j, "n": len(inner), "squares": (x[at] ** 2).sum(), "far": least[top, 0],
-                                    "farthest": x[top].tolist(), **dict(zip(sums, x[inner].sum(0)))})
+                    own, least = far.argmin(1), np.sqrt(np.partition(far, 1, 1)[:, :2])
+                    border = least[:, 1] - least[:, 0] <= 2 * move * (1 + 1e-9) + 1e-9
+                    squares[i] += np.bincount(own, length, k)
+                    inner[i] += np.bincount(own, ~border, k)
+                    sums[i] += np.stack([np.bincount(own, column * ~border, k) for column in x.T], 1)
+                    for j in range(k):
+                        top = np.where(own == j, least[:, 0], -1.0).argmax()
+                        if own[top] == j and least[top, 0] > most[i, j]:
+                            most[i, j], farthest[i, j] = least[top, 0], x[top]
                     different, n = np.unique(x[border], axis=0, return_counts=True)
-                    out += [{"start": i, "cluster": -1, "point": point, "n": count} for point, count in zip(different.tolist(), n.tolist())]
-                yield pa.RecordBatch.from_pylist(out, schema=schema)
-
-        found = (points.mapInArrow(step, "start int, cluster int, point array<double>, n long, squares double, far double, farthest array<double>, "
-                                   + ", ".join(f"{c} double" for c in sums))
-                 .groupBy("start", "cluster", "point").agg(F.sum("n").alias("n"), F.sum("squares").alias("squares"),
-                                                           F.max(F.struct("far", "farthest")).alias("far"), *[F.sum(c).alias(c) for c in sums])
-                 .toArrow().to_pylist())
-        following = {}
-        for i, centers in now.items():
-            inner = [r for r in found if r["start"] == i and r["cluster"] >= 0]
-            edge = [r for r in found if r["start"] == i and r["cluster"] < 0]
-            base_n, base = np.zeros(k), np.zeros((k, len(cols)))
-            for r in inner:
-                base_n[r["cluster"]], base[r["cluster"]] = r["n"], [r[c] for c in sums]
-            x, weights = np.array([r["point"] for r in edge]).reshape(-1, len(cols)), np.array([r["n"] for r in edge], float)
-            begun, before = centers, None
+                    yield table(i, border_row, np.zeros(len(n)), n, np.zeros(len(n)), different)
+            for i in range(len(fits)):
+                yield table(i, sum_row, np.arange(k), inner[i], squares[i], sums[i])
+                yield table(i, far_row, np.arange(k), np.zeros(k), most[i], farthest[i])
+
+        kinds = "start int, kind int, cluster int, n long, cost double, " + ", ".join(f"{c} double" for c in names)
+        found = points.mapInArrow(step, kinds).toArrow()
+        start, kind, cluster, n_rows, cost = (found[c].to_numpy() for c in ("start", "kind", "cluster", "n", "cost"))
+        values = np.column_stack([found[c].to_numpy() for c in names])
+        now = {}
+        for i, (begun, move) in enumerate(fits):
+            summed, edge, far = ((start == i) & (kind == v) for v in (sum_row, border_row, far_row))
+            add = lambda at, own, weights: np.stack([np.bincount(own, weights * column, k) for column in values[at].T], 1)
+            base_n, base = np.bincount(cluster[summed], n_rows[summed], k), add(summed, cluster[summed], 1.0)
+            x, weights = values[edge], n_rows[edge].astype(float)
+            centers, before = begun, None
             while True:
                 own = nearest(x, centers)[0]
                 if before is not None and (own == before).all():
-                    done.append((centers, sum(r["squares"] for r in inner) - float((n * (centers ** 2).sum(1)).sum())))
                     break
                 n = base_n + np.bincount(own, weights, k)
-                total = base + np.stack([np.bincount(own, weights * x[:, c], k) for c in range(len(cols))], 1)
-                before, centers = own, np.where(n[:, None] > 0, total / np.maximum(n, 1)[:, None], centers)
+                before, centers = own, np.where(n[:, None] > 0, (base + add(edge, own, weights)) / np.maximum(n, 1)[:, None], centers)
                 if not n.all():
-                    centers[int(n.argmin())] = max((r["far"] for r in inner), key=lambda far: far["far"])["farthest"]
-                if not n.all() or np.sqrt(((centers - begun) ** 2).sum(1)).max() > moves[i]:
-                    following[i] = centers
+                    centers[int(n.argmin())] = values[far][cost[far].argmax()]
                     break
-        now = following
+            if n.all() and np.sqrt(((centers - begun) ** 2).sum(1)).max() <= move:
+                done.append((centers, cost[summed].sum() - float((n * (centers ** 2).sum(1)).sum())))
+            else:
+                now[centers.tobytes()] = centers
     return done
 
 
