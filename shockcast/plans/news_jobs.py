@@ -119,8 +119,9 @@ def daily_sentiment_frame(spark: SparkSession, data_dir: str, price_rows: DataFr
         return sent.score_headlines(found, [c for c in found.columns if c != "title"], t.lexicon, t.modifiers)
 
     days = news.capped_candidates(news.keyword_hits(t.articles, plan), plan, describe=scored)
-    total = F.aggregate("kept", F.lit(0.0), lambda so_far, article: so_far + article.compound)
-    return days.select("series_id", "date", (total / F.size("kept")).alias("sentiment"), F.size("kept").cast("long").alias("articles"))
+    # scores have four decimals, so whole numbers add them up exactly in any order
+    total = F.aggregate("kept", F.lit(0).cast("long"), lambda so_far, article: so_far + F.round(article.compound * 10_000).cast("long"))
+    return days.select("series_id", "date", (total / 10_000 / F.size("kept")).alias("sentiment"), F.size("kept").cast("long").alias("articles"))
 
 
 def daily_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
