@@ -97,27 +97,37 @@ def plus_plus(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
     rng = np.random.default_rng(seed)
     centers = sample[[rng.integers(len(sample))]]
     while len(centers) < k:
-        far = ((sample[:, None] - centers) ** 2).sum(2).min(1)
+        far = nearest(sample, centers)[1]
         centers = np.vstack([centers, sample[rng.choice(len(sample), p=far / far.sum())]])
     before = None
     for _ in range(SAMPLE_STEPS):
         own = nearest(sample, centers)[0]
         if before is not None and (own == before).all():
             break
-        before, centers = own, np.array([sample[own == j].mean(0) if (own == j).any() else centers[j] for j in range(k)])
+        n, sums = np.bincount(own, minlength=k)[:, None], np.stack([np.bincount(own, column, k) for column in sample.T], 1)
+        before, centers = own, np.where(n > 0, sums / np.maximum(n, 1), centers)
     return centers[np.lexsort(centers.T[::-1])]
 
 
+def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """A row per centre with each point's squared distance. NumPy is slow at adding up many short rows, so whole columns are added."""
+    return np.stack([sum((column - v) ** 2 for column, v in zip(points.T, c)) for c in centers])
+
+
 def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre (ties to the lower number) and its squared distance."""
-    far = np.stack([((points - c) ** 2).sum(1) for c in centers], 1)
-    return far.argmin(1), far.min(1)
+    far = squared_distances(points, centers)
+    own, least = np.zeros(len(points), dtype=np.intp), far[0]
+    for j in range(1, len(far)):
+        own[far[j] < least] = j
+        least = np.minimum(least, far[j])
+    return own, least
 
 
 def safe_move(sample: np.ndarray, centers: np.ndarray, share: float) -> float:
     """How far centres may move so that only about this share of all points can change its cluster."""
-    far = np.sort(np.stack([np.sqrt(((sample - c) ** 2).sum(1)) for c in centers], 1), 1)
-    gaps = np.sort(far[:, 1] - far[:, 0]) / 2
+    far = np.sort(np.sqrt(squared_distances(sample, centers)), 0)
+    gaps = np.sort(far[1] - far[0]) / 2
     # below a hundred points of the sample, the share grows in proportion to the move
     at = min(max(share, 100 / len(gaps)), 1.0)
     return float(gaps[int(at * (len(gaps) - 1))] * min(share / at, 1.0))
@@ -153,19 +163,19 @@ def fixed_points(points: DataFrame, starts: list[np.ndarray], sample: np.ndarray
             for batch in batches:
                 if not len(batch):
                     continue
-                x = np.column_stack([c.to_numpy() for c in batch.columns])
+                x = np.stack([c.to_numpy() for c in batch.columns]).T
                 length = (x ** 2).sum(1)
                 for i, (centers, move) in enumerate(fits):
-                    far = np.stack([((x - c) ** 2).sum(1) for c in centers], 1)
-                    own, least = far.argmin(1), np.sqrt(np.partition(far, 1, 1)[:, :2])
-                    border = least[:, 1] - least[:, 0] <= 2 * move * (1 + 1e-9) + 1e-9
+                    far = np.stack([sum((column - v) ** 2 for column, v in zip(x.T, c)) for c in centers])
+                    own, least = far.argmin(0), np.sqrt(np.partition(far, 1, 0)[:2])
+                    border = least[1] - least[0] <= 2 * move * (1 + 1e-9) + 1e-9
                     squares[i] += np.bincount(own, length, k)
                     inner[i] += np.bincount(own, ~border, k)
                     sums[i] += np.stack([np.bincount(own, column * ~border, k) for column in x.T], 1)
                     for j in range(k):
-                        top = np.where(own == j, least[:, 0], -1.0).argmax()
-                        if own[top] == j and least[top, 0] > most[i, j]:
-                            most[i, j], farthest[i, j] = least[top, 0], x[top]
+                        top = np.where(own == j, least[0], -1.0).argmax()
+                        if own[top] == j and least[0, top] > most[i, j]:
+                            most[i, j], farthest[i, j] = least[0, top], x[top]
                     different, n = np.unique(x[border], axis=0, return_counts=True)
                     yield table(i, border_row, np.zeros(len(n)), n, np.zeros(len(n)), different)
             for i in range(len(fits)):
@@ -179,16 +189,16 @@ def fixed_points(points: DataFrame, starts: list[np.ndarray], sample: np.ndarray
         now = {}
         for i, (begun, move) in enumerate(fits):
             summed, edge, far = ((start == i) & (kind == v) for v in (sum_row, border_row, far_row))
-            add = lambda at, own, weights: np.stack([np.bincount(own, weights * column, k) for column in values[at].T], 1)
-            base_n, base = np.bincount(cluster[summed], n_rows[summed], k), add(summed, cluster[summed], 1.0)
-            x, weights = values[edge], n_rows[edge].astype(float)
+            add = lambda x, own, weights: np.stack([np.bincount(own, weights * column, k) for column in x.T], 1)
+            base_n, base = np.bincount(cluster[summed], n_rows[summed], k), add(values[summed], cluster[summed], 1.0)
+            x, weights = np.asfortranarray(values[edge]), n_rows[edge].astype(float)
             centers, before = begun, None
             while True:
                 own = nearest(x, centers)[0]
                 if before is not None and (own == before).all():
                     break
                 n = base_n + np.bincount(own, weights, k)
-                before, centers = own, np.where(n[:, None] > 0, (base + add(edge, own, weights)) / np.maximum(n, 1)[:, None], centers)
+                before, centers = own, np.where(n[:, None] > 0, (base + add(x, own, weights)) / np.maximum(n, 1)[:, None], centers)
                 if not n.all():
                     centers[int(n.argmin())] = values[far][cost[far].argmax()]
                     break
@@ -222,6 +232,7 @@ class Regimes:
                 sample = np.array(points.distinct().limit(START_ROWS).collect(), dtype=float).reshape(-1, len(cols))
             if len(np.unique(sample, axis=0)) < k:
                 raise ValueError(f"k-means needs at least {k} different points")
+            sample = np.asfortranarray(sample)
             fits = fixed_points(points, [plus_plus(sample, k, seed + i) for i in range(starts)], sample, rows)
         finally:
             points.unpersist()

@@ -76,3 +76,10 @@ def test_kmeans_steps_on_border_points_end_at_a_fixed_point(spark):
         assert np.allclose(centers, [x[own == j].mean(0) for j in range(3)], atol=1e-9)
         assert cost == pytest.approx(far.sum())
     points.unpersist()
+
+
+def test_nearest_centre_and_ties():
+    points, centers = np.array([[0.0, 0], [1, 0], [3, 4], [2, 0]]), np.array([[0.0, 0], [2, 0], [2, 0]])
+    assert feat.squared_distances(points, centers).tolist() == [[0, 1, 25, 4], [4, 1, 17, 0], [4, 1, 17, 0]]
+    own, far = feat.nearest(points, centers)
+    assert own.tolist() == [0, 0, 1, 1] and far.tolist() == [0, 1, 17, 0]
