@@ -1,11 +1,9 @@
 """Boosted-tree shock classifier: parameter grid, weighted training, scoring,
-chronological grid search and gain importances (MLlib ``GBTClassifier``).
+chronological grid search and gain importances.
 
-Each trial is one distributed MLlib fit over the cached training rows;
+Each trial is one distributed fit over the cached training rows (``boosting``);
 trials are submitted from a small thread pool so several fits share the
-cluster. MLlib samples a share of the features per node, whereas the
-original gradient-boosting library sampled per tree, and uses first-order
-gradients, so scores are comparable in ranking quality, not equal.
+cluster.
 """
 
 from __future__ import annotations
@@ -14,14 +12,11 @@ import itertools
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shockcast.operators import metrics
+from shockcast.operators import boosting, metrics
+from shockcast.operators.boosting import BoostedTrees
 
 # Search axes of the original job, nested in this order (trial 1 is the first of each).
 GRID_AXES = {
@@ -56,47 +51,16 @@ def positive_weight(train: DataFrame, label: str = "target") -> float:
     return row["neg"] / row["pos"]
 
 
-def _prepare(df: DataFrame, features: Sequence[str], label: str, weight: float | None) -> DataFrame:
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep").transform(df)
-    out = assembled.withColumn("label", F.col(label).cast("double"))
-    if weight is not None:
-        out = out.withColumn("weight", F.when(F.col(label) == 1, F.lit(float(weight))).otherwise(F.lit(1.0)))
-    return out
-
-
-def classifier(params: dict, seed: int = 42, weighted: bool = True) -> GBTClassifier:
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", lossType="logistic",
-                        maxIter=int(params["trees"]), maxDepth=int(params["depth"]),
-                        stepSize=float(params["rate"]), subsamplingRate=float(params["row_share"]),
-                        featureSubsetStrategy=str(params["col_share"]), seed=seed, maxBins=64)
-    if weighted:
-        gbt.setWeightCol("weight")
-    return gbt
-
-
 def train(train_rows: DataFrame, features: Sequence[str], params: dict, label: str = "target",
-          seed: int = 42) -> GBTClassificationModel:
+          seed: int = 42) -> BoostedTrees:
     """Fit one boosted-tree model with positives weighted by the class ratio."""
-    w = positive_weight(train_rows, label)
-    return classifier(params, seed).fit(_prepare(train_rows, features, label, w))
+    return boosting.fit(train_rows, features, label, positive_weight(train_rows, label), int(params["trees"]), int(params["depth"]),
+                        float(params["rate"]), float(params["row_share"]), float(params["col_share"]), seed)
 
 
-def predict_proba(model: GBTClassificationModel, rows: DataFrame, features: Sequence[str],
-                  label: str = "target", out: str = "probability") -> DataFrame:
+def predict_proba(model: BoostedTrees, rows: DataFrame, features: Sequence[str], out: str = "probability") -> DataFrame:
     """Rows with the predicted chance of a shock (class 1 probability)."""
-    scored = model.transform(_prepare(rows, features, label, None))
-    return scored.withColumn(out, vector_to_array("probability")[1]).drop("features", "rawPrediction",
-                                                                          "prediction", "label")
-
-
-def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
-    """The model made of the first ``n`` trees: what a fit with the same settings and ``n`` trees gives."""
-    java, gateway = model._java_obj, SparkContext._gateway
-    ml = gateway.jvm.org.apache.spark.ml
-    trees, weights = gateway.new_array(ml.regression.DecisionTreeRegressionModel, n), gateway.new_array(gateway.jvm.double, n)
-    for i in range(n):
-        trees[i], weights[i] = java.trees()[i], java.treeWeights()[i]
-    return GBTClassificationModel(ml.classification.GBTClassificationModel(java.uid(), trees, weights, java.numFeatures(), 2))
+    return rows.withColumn(out, model.probability(features))
 
 
 def grid_search(train_rows: DataFrame, test_rows: DataFrame, features: Sequence[str], grid: Sequence[dict],
@@ -108,8 +72,7 @@ def grid_search(train_rows: DataFrame, test_rows: DataFrame, features: Sequence[
     among equals), and ``model`` is the best trial's; no other model is kept.
     """
     spark = train_rows.sparkSession
-    w = positive_weight(train_rows, label)
-    train_prep = _prepare(train_rows, features, label, w).select("features", "label", "weight").cache()
+    train_prep = train_rows.select(*features, label).cache()
     test_prep = test_rows.cache()
     shared: dict[tuple, list[dict]] = {}
     for params in grid:
@@ -117,11 +80,11 @@ def grid_search(train_rows: DataFrame, test_rows: DataFrame, features: Sequence[
 
     def run(trials: list[dict]) -> list[tuple]:
         longest = max(trials, key=lambda t: t["trees"])
-        whole = classifier(longest, seed).fit(train_prep)
+        whole = train(train_prep, features, longest, label, seed)
         out = []
         for params in trials:
-            model = whole if params is longest else first_trees(whole, min(params["trees"], whole.getNumTrees))
-            scored = predict_proba(model, test_prep, features, label).select(
+            model = whole.first(params["trees"])
+            scored = predict_proba(model, test_prep, features).select(
                 F.lit(params["trial"]).alias("trial"), F.col(label).alias("label"), F.col("probability").alias("score"))
             out.append((params["trial"], metrics.roc_auc(scored, ["trial"]).first()["auc"], model))
         return out
@@ -142,9 +105,9 @@ def grid_search(train_rows: DataFrame, test_rows: DataFrame, features: Sequence[
     return scores.join(grid_frame(spark, grid), "trial"), best and best[2]
 
 
-def feature_importance(model: GBTClassificationModel, features: Sequence[str], spark: SparkSession) -> DataFrame:
+def feature_importance(model: BoostedTrees, features: Sequence[str], spark: SparkSession) -> DataFrame:
     """Gain importance per feature, normalised to sum to one."""
-    imp = model.featureImportances.toArray()
+    imp = model.importances()
     return spark.createDataFrame([(f, float(imp[i])) for i, f in enumerate(features)],
                                  "feature string, importance double")
 
