@@ -20,7 +20,7 @@ from shockcast.session import checkpoint_dir
 
 RANGES = 64
 # Rows that are worth a task of their own, and the most that one task takes, about.
-FEWEST_ROWS, MOST_ROWS = 20_000, 1_000_000
+FEWEST_ROWS, MOST_ROWS = 100_000, 1_000_000
 # Rows of a block: few enough for a processor's cache.
 BLOCK_ROWS = 32_768
 # Each tree's margins are derived from those before; every so many trees they are written, so that little is derived again.

@@ -26,7 +26,7 @@ from shockcast.session import materialize
 from shockcast.sources.tables import Inputs
 
 SHOWN_COMPONENTS = 5
-PARALLEL_FITS = 3
+PARALLEL_FITS = 6
 
 
 def period(date: str, train_end, validation_end) -> Column:
