@@ -152,7 +152,7 @@ def forecast_shocks(spark: SparkSession, data_dir: str, params: dict | None = No
     rows = materialize(feat.standardize(feature_rows(spark, data_dir, outcome_dates=True)))
     wide, columns = panel_jobs.wide_feature_table(spark, data_dir, rows)
     inputs = modelling_features(sum(c.startswith("pc_") for c in columns))
-    full = rows.select("series_id", "date", "outcome_date").join(wide, ["series_id", "date"])
+    full = materialize(rows.select("series_id", "date", "outcome_date").join(wide, ["series_id", "date"]))
     filled, used = prof.fill_medians(full, full, inputs)
     filled = materialize(filled)
     model = mdl.train(filled.where("outcome_date IS NOT NULL"), used, params or mdl.param_grid()[0])
