@@ -193,9 +193,10 @@ def wide_feature_table(spark: SparkSession, data_dir: str, rows: DataFrame | Non
 def build_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feature job; writes table ``panel`` and returns it in storage order."""
     wide, cols = wide_feature_table(spark, data_dir)
-    table = stored_panel(spark)
-    table.publish(reshape.to_long(wide, PANEL_KEYS, cols))
-    return reshape.sort_panel(table.read())
+    wide = materialize(wide)
+    stored_panel(spark).publish(reshape.to_long(wide, PANEL_KEYS, cols))
+    # sorting wide rows moves each key once, not once for every indicator
+    return reshape.to_long(wide.orderBy(*PANEL_KEYS), PANEL_KEYS, sorted(cols))
 
 
 def export_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:

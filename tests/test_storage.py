@@ -63,3 +63,12 @@ def test_price_features_ignore_input_order(spark):
     a = ind.price_features(daily_prices(shuffled, t.instruments))
     b = price_jobs.price_features(spark, _dir("odd"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_whole_panel_is_delivered_in_storage_order(spark, sf001):
+    """The delivered rows are the stored ones, and the sort takes wide rows instead of one row for every indicator."""
+    out = panel_jobs.build_feature_panel(spark, sf001)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Expand") < plan.index("Sort")
+    rows = [tuple(r) for r in out.collect()]
+    assert rows == sorted(tuple(r) for r in panel_jobs.stored_panel(spark).read().collect())
