@@ -57,8 +57,8 @@ class SentimentMaintainer:
             found = found.join(stored.select("ukey", old), "ukey", "left").where("old is null or article_id < old.article_id")
         if self._lookups is None:
             self._lookups = prepare_lookups(self.lexicon, self.modifiers)
-        scored = score_headlines(found.select("ukey", "title"), ["ukey"], self.lexicon, self.modifiers, lookups=self._lookups)
-        return found.join(scored, "ukey").drop("title")
+        # The other columns go along as keys: the rows are found once, and their shuffle by ukey serves the scores too.
+        return score_headlines(found, [c for c in found.columns if c != "title"], self.lexicon, self.modifiers, lookups=self._lookups)
 
     def _changed_days(self, changes: DataFrame, stored: DataFrame | None) -> DataFrame:
         """New totals of the days that gained or lost an article."""
